@@ -90,7 +90,9 @@ def split_fields(line: Column) -> Column:
 
 def first_field(line: Column) -> Column:
     """The text before the first comma outside double quotes, quotes removed."""
-    return split_fields(line)[0]
+    raw = F.regexp_extract(F.concat(F.lit(","), line), "^" + _FIELD_RE, 1)
+    return F.when(raw.startswith('"'), F.replace(F.regexp_extract(raw, _QUOTED_BODY_RE, 1), F.lit('""'), F.lit('"'))
+                  ).otherwise(raw)
 
 
 def epoch_ms(ts: Column) -> Column:

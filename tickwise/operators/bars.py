@@ -23,12 +23,13 @@ def window_start(ms: F.Column, size_ms: int) -> F.Column:
 
 
 def _winner(order_time: str, price: str, tie_cols: tuple[str, ...]) -> F.Column:
-    # Greatest order_time wins; among equals the smallest tie columns win,
-    # hence they enter the struct negated.
-    fields = [F.col(order_time).alias("t")]
-    fields += [(-F.col(c)).alias(f"tie{i}") for i, c in enumerate(tie_cols)]
+    # Greatest order_time wins; among equals the smallest tie columns win.
+    # A min over (-time, ties..., price) expresses both and works for
+    # string tie columns such as file names.
+    fields = [(-F.col(order_time)).alias("neg_t")]
+    fields += [F.col(c).alias(f"tie{i}") for i, c in enumerate(tie_cols)]
     fields.append(F.col(price).alias("price"))
-    return F.max(F.struct(*fields))
+    return F.min(F.struct(*fields))
 
 
 def window_closes(ticks: DataFrame, size_ms: int = 5 * MINUTE_MS, time_col: str = "record_ms",
@@ -49,7 +50,7 @@ def window_closes(ticks: DataFrame, size_ms: int = 5 * MINUTE_MS, time_col: str
         "symbol", "window_start_ms",
         (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"),
         F.col("w.price").alias("close_price"),
-        F.col("w.t").alias("close_trade_time_ms"),
+        (-F.col("w.neg_t")).alias("close_trade_time_ms"),
         "last_record_ms",
         F.col("w").alias("_winner"),
     )
@@ -64,12 +65,12 @@ def rollup_closes(closes: DataFrame, size_ms: int) -> DataFrame:
     rolled = (closes
               .withColumn("window_start_ms", window_start(F.col("window_start_ms"), size_ms))
               .groupBy("symbol", "window_start_ms")
-              .agg(F.max("_winner").alias("w"), F.max("last_record_ms").alias("last_record_ms")))
+              .agg(F.min("_winner").alias("w"), F.max("last_record_ms").alias("last_record_ms")))
     return rolled.select(
         "symbol", "window_start_ms",
         (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"),
         F.col("w.price").alias("close_price"),
-        F.col("w.t").alias("close_trade_time_ms"),
+        (-F.col("w.neg_t")).alias("close_trade_time_ms"),
         "last_record_ms",
         F.col("w").alias("_winner"),
     )
