@@ -95,3 +95,17 @@ def live_symbol_counts(spark: SparkSession, base: str) -> DataFrame:
     counts = symbol_record_counts(tick_records(spark, base)).persist()
     total = counts.agg(F.sum("records")).first()[0] or 0
     return symbol_shares(counts, total)
+
+
+def tick_ema(spark: SparkSession, base: str, partitions: int | None = None) -> DataFrame:
+    """Zero-seeded EMAs over every tick of each symbol (offline alphas), no windows.
+
+    The whole history of a symbol counts however long it is; the fold is
+    segmented across range partitions and stays bit-exact.
+    """
+    from tickwise.functions.ema_kernel import OFFLINE_ALPHA_LONG, OFFLINE_ALPHA_SHORT
+    from tickwise.operators.long_ema import segmented_ema
+    ticks = valid_tick_records(spark, base).filter(F.col("symbol").isNotNull())
+    return segmented_ema(ticks, "symbol", ["record_ts", "log_shard", "log_offset"], "price",
+                         OFFLINE_ALPHA_SHORT, OFFLINE_ALPHA_LONG,
+                         carry=["log_shard", "log_offset", "symbol", "price"], partitions=partitions)
