@@ -8,3 +8,19 @@ landed tables from a folder and compose them.
 """
 
 __all__ = ["session"]
+
+
+def _ship_with_tasks() -> None:
+    """Pickle this package's functions by value so Python workers need not install it."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    register = getattr(cloudpickle, "register_pickle_by_value", None)
+    if register is not None:
+        register(sys.modules[__name__])
+
+
+_ship_with_tasks()

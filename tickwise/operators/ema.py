@@ -48,7 +48,7 @@ def ema_signals(closes: DataFrame, seeds: DataFrame | None = None,
     else:
         def run_seeded(pdf: pd.DataFrame, seed: pd.DataFrame) -> pd.DataFrame:
             if pdf.empty:
-                return pd.DataFrame({c: [] for c in _FOLD_SCHEMA_COLUMNS})
+                return _EMPTY_FOLD.copy()
             s0 = float(seed["ema_short"].iloc[0]) if len(seed) else 0.0
             l0 = float(seed["ema_long"].iloc[0]) if len(seed) else 0.0
             return _fold_frame(pdf, alpha_short, alpha_long, s0, l0)
@@ -58,4 +58,8 @@ def ema_signals(closes: DataFrame, seeds: DataFrame | None = None,
     return folded.withColumn("advisory", advisory()).select(*SIGNAL_COLUMNS)
 
 
-_FOLD_SCHEMA_COLUMNS = [c.split()[0] for c in _FOLD_SCHEMA.split(", ")]
+_EMPTY_FOLD = pd.DataFrame({
+    "symbol": pd.Series([], dtype=object), "window_start_ms": pd.Series([], dtype="int64"),
+    "window_end_ms": pd.Series([], dtype="int64"), "close_price": pd.Series([], dtype="float64"),
+    "ema_short": pd.Series([], dtype="float64"), "prev_short": pd.Series([], dtype="float64"),
+    "ema_long": pd.Series([], dtype="float64"), "prev_long": pd.Series([], dtype="float64")})
