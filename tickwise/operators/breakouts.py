@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.functions.arrow import float_column
 from tickwise.functions.ema_kernel import OFFLINE_ALPHA_LONG, OFFLINE_ALPHA_SHORT, reseeded_fold
 
 MINUTE_MS = 60_000
@@ -54,8 +55,11 @@ def breakout_series(minutes: DataFrame, key: str, alpha_short: float = OFFLINE_A
         seq = [None if pd.isna(v) else float(v) for v in vals.tolist()]
         short, long_ = reseeded_fold(seq, alpha_short, alpha_long)
         bull, bear = _flags(short, long_)
-        return pd.DataFrame({key: pdf[key].iloc[0], "minute_ms": grid, "value": vals.to_numpy(dtype="float64"),
-                             "ema_short": short, "ema_long": long_, "bullish": bull, "bearish": bear})
+        values = vals.to_numpy(dtype="float64")
+        return pd.DataFrame({key: pdf[key].iloc[0], "minute_ms": grid,
+                             "value": float_column(values, missing=np.isnan(values)),
+                             "ema_short": float_column(short), "ema_long": float_column(long_),
+                             "bullish": bull, "bearish": bear})
 
     return minutes.groupBy(key).applyInPandas(run, schema)
 

@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.functions.arrow import float_column
 from tickwise.functions.ema_kernel import LIVE_ALPHA_LONG, LIVE_ALPHA_SHORT, fold_with_previous
 from tickwise.operators.signals import advisory
 
@@ -25,10 +26,12 @@ SEED_SCHEMA = "symbol string, ema_short double, ema_long double"
 def _fold_frame(pdf: pd.DataFrame, a_short: float, a_long: float, seed_short: float,
                 seed_long: float) -> pd.DataFrame:
     pdf = pdf.sort_values("window_start_ms", kind="stable").reset_index(drop=True)
+    pdf = pdf[["symbol", "window_start_ms", "window_end_ms", "close_price"]]
     prices = pdf["close_price"].astype("float64").tolist()
     s, ps = fold_with_previous(prices, a_short, seed_short)
     lg, pl = fold_with_previous(prices, a_long, seed_long)
-    return pdf.assign(ema_short=s, prev_short=ps, ema_long=lg, prev_long=pl)[
+    return pdf.assign(close_price=float_column(prices), ema_short=float_column(s), prev_short=float_column(ps),
+                      ema_long=float_column(lg), prev_long=float_column(pl))[
         ["symbol", "window_start_ms", "window_end_ms", "close_price", "ema_short", "prev_short",
          "ema_long", "prev_long"]]
 

@@ -30,6 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.functions.arrow import float_column
 from tickwise.operators.joins import bounded_broadcast
 from tickwise.session import checkpoint_root
 
@@ -146,7 +147,11 @@ def _fold_segments(alpha_short: float, alpha_long: float, carry: list[str]):
                     out_s[start:i], out_l[start:i] = rs[1:], rl[1:]
                     s, lg = rs[-1], rl[-1]
                     start = i
-            yield pdf[carry].assign(ema_short=out_s, ema_long=out_l)
+            out = pdf[carry].reset_index(drop=True)
+            for c in carry:
+                if pdf[c].dtype == "float64":
+                    out[c] = float_column(pdf[c].to_numpy())
+            yield out.assign(ema_short=float_column(out_s), ema_long=float_column(out_l))
     return fold
 
 
