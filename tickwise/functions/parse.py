@@ -18,6 +18,7 @@ DECIMAL_RE = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 # or NaN / Infinity spelled exactly so (sign allowed).
 FLOAT_RE = r"^[+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)$"
 DECIMAL_ONLY_RE = "^" + DECIMAL_RE + "$"
+FLOAT_BODY_RE = r"[+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
 INTEGER_RE = r"^[+-]?[0-9]+$"
 # Trading time H:mm:ss.f with hour 0-23, one to three fraction digits.
 TRADING_TIME_RE = r"^([01]?[0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\.([0-9]{1,3})$"
@@ -30,26 +31,18 @@ _QUOTED_BODY_RE = r'^"((?:[^"]++|"")*+)"?$'
 
 
 def float_literal(text: Column, trim: bool = False) -> Column:
-    """Parse a JVM floating-point literal to DOUBLE, null when it does not match."""
+    """Parse a JVM floating-point literal to DOUBLE, null when it does not match.
+
+    Spark's cast reads every spelling the grammar admits (including signed
+    NaN and Infinity), so after the regex check a plain cast is exact.
+    """
     t = F.trim(text) if trim else text
-    return (
-        F.when(~t.rlike(FLOAT_RE), F.lit(None).cast("double"))
-        .when(t.endswith("NaN"), F.lit(float("nan")))
-        .when(t.startswith("-") & t.endswith("Infinity"), F.lit(float("-inf")))
-        .when(t.endswith("Infinity"), F.lit(float("inf")))
-        .otherwise(t.try_cast("double"))
-    )
+    return F.when(t.rlike(FLOAT_RE), t.try_cast("double"))
 
 
 def float32_literal(text: Column) -> Column:
     """Same grammar as :func:`float_literal`, value rounded to 32-bit FLOAT."""
-    return (
-        F.when(~text.rlike(FLOAT_RE), F.lit(None).cast("float"))
-        .when(text.endswith("NaN"), F.lit(float("nan")).cast("float"))
-        .when(text.startswith("-") & text.endswith("Infinity"), F.lit(float("-inf")).cast("float"))
-        .when(text.endswith("Infinity"), F.lit(float("inf")).cast("float"))
-        .otherwise(text.try_cast("float"))
-    )
+    return F.when(text.rlike(FLOAT_RE), text.try_cast("float"))
 
 
 def decimal_number(text: Column) -> Column:

@@ -1,11 +1,17 @@
-"""Decoding of the tick and EMA message-log payloads into typed columns."""
+"""Decoding of the tick and EMA message-log payloads into typed columns.
+
+Each payload is validated by one anchored regular expression over the whole
+text and then split once; typed values are plain casts of the parts.  Keeping
+the per-row expressions this small keeps whole-stage code generation compact
+even when downstream predicates reference the decoded columns many times.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.parse import FLOAT_RE, float_literal, long_integer
+from tickwise.functions.parse import FLOAT_BODY_RE
 
 TICK_COLUMNS = ["log_shard", "log_offset", "record_ts", "symbol", "sec_type", "price",
                 "trade_time_ms", "trading_date", "valid"]
@@ -13,33 +19,40 @@ EMA_VALUE_COLUMNS = ["ema_short", "prev_short", "ema_long", "prev_long",
                      "updated_ms", "window_start_ms", "window_end_ms"]
 EMA_COLUMNS = ["log_shard", "log_offset", "symbol"] + EMA_VALUE_COLUMNS + ["valid"]
 
+_INT = r"[+-]?[0-9]+"
+# symbol,sec_type,price,trade_time_ms[,...] after trailing empty fields are dropped;
+# blanks may surround the price.
+TICK_PAYLOAD_RE = rf"^[^,]*,[^,]*, *{FLOAT_BODY_RE} *,{_INT}(,.*)?$"
+# Exactly seven fields: four floating-point literals, then three integers.
+EMA_PAYLOAD_RE = rf"^{FLOAT_BODY_RE},{FLOAT_BODY_RE},{FLOAT_BODY_RE},{FLOAT_BODY_RE},{_INT},{_INT},{_INT}$"
+
 
 def decode_ticks(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode ``symbol,sec_type,price,trade_time_ms[,trading_date,...]`` payloads.
 
-    Trailing empty fields are dropped first.  A payload decodes when it has at
+    A payload decodes when, after dropping trailing empty fields, it has at
     least four fields, field 3 is a floating-point literal (blanks around it
-    allowed) and field 4 a 64-bit integer.  ``symbol`` is always the record key.
-    Extra columns named in ``keep`` are carried through.
+    allowed) and field 4 a 64-bit integer.  ``symbol`` is always the record
+    key.  Extra columns named in ``keep`` are carried through.
     """
-    parts = F.split(F.regexp_replace(F.col("payload"), ",+$", ""), ",", -1)
-    n = F.size(parts)
-    price_text = F.trim(F.get(parts, 2))
-    price = float_literal(price_text)
-    trade_ms = long_integer(F.get(parts, 3))
-    valid = (F.col("payload").isNotNull() & (n >= 4) & price_text.rlike(FLOAT_RE)
-             & trade_ms.isNotNull())
-    valid = F.coalesce(valid, F.lit(False))
-    return records.select(
-        "log_shard", "log_offset", "record_ts",
-        F.col("symbol_key").alias("symbol"),
-        F.when(valid, F.get(parts, 1)).alias("sec_type"),
-        F.when(valid, price).alias("price"),
-        F.when(valid, trade_ms).alias("trade_time_ms"),
-        F.when(valid & (n >= 5), F.get(parts, 4)).alias("trading_date"),
-        valid.alias("valid"),
-        *keep,
-    )
+    stripped = F.regexp_replace(F.col("payload"), ",+$", "")
+    staged = records.select(
+        "log_shard", "log_offset", "record_ts", F.col("symbol_key").alias("symbol"), *keep,
+        F.coalesce(stripped.rlike(TICK_PAYLOAD_RE), F.lit(False)).alias("_shape"),
+        F.split(stripped, ",", -1).alias("_p"))
+    trade = F.get("_p", 3).try_cast("bigint")
+    valid = F.col("_shape") & trade.isNotNull()
+    typed = staged.select(
+        "log_shard", "log_offset", "record_ts", "symbol", *keep, valid.alias("valid"),
+        F.get("_p", 1).alias("_sec"), F.trim(F.get("_p", 2)).try_cast("double").alias("_price"),
+        trade.alias("_trade"), F.when(F.size("_p") >= 5, F.get("_p", 4)).alias("_date"))
+    return typed.select(
+        "log_shard", "log_offset", "record_ts", "symbol",
+        F.when(F.col("valid"), F.col("_sec")).alias("sec_type"),
+        F.when(F.col("valid"), F.col("_price")).alias("price"),
+        F.when(F.col("valid"), F.col("_trade")).alias("trade_time_ms"),
+        F.when(F.col("valid"), F.col("_date")).alias("trading_date"),
+        "valid", *keep)
 
 
 def valid_ticks(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -54,19 +67,20 @@ def decode_ema(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     three 64-bit integers.  Otherwise ``valid`` is false and the typed
     columns are null.
     """
-    parts = F.split(F.col("payload"), ",", -1)
-    n = F.size(parts)
-    doubles = [float_literal(F.get(parts, i)) for i in range(4)]
-    longs = [long_integer(F.get(parts, i)) for i in range(4, 7)]
-    valid = F.col("payload").isNotNull() & (n == 7)
-    for i in range(4):
-        valid = valid & F.get(parts, i).rlike(FLOAT_RE)
+    staged = records.select(
+        "log_shard", "log_offset", F.col("symbol_key").alias("symbol"), *keep,
+        F.coalesce(F.col("payload").rlike(EMA_PAYLOAD_RE), F.lit(False)).alias("_shape"),
+        F.split(F.col("payload"), ",", -1).alias("_p"))
+    doubles = [F.get("_p", i).try_cast("double") for i in range(4)]
+    longs = [F.get("_p", i).try_cast("bigint") for i in range(4, 7)]
+    valid = F.col("_shape")
     for c in longs:
         valid = valid & c.isNotNull()
-    valid = F.coalesce(valid, F.lit(False))
-    typed = [F.when(valid, c).alias(name) for c, name in zip(doubles + longs, EMA_VALUE_COLUMNS)]
-    return records.select("log_shard", "log_offset", F.col("symbol_key").alias("symbol"),
-                          *typed, valid.alias("valid"), *keep)
+    typed = staged.select("log_shard", "log_offset", "symbol", *keep, valid.alias("valid"),
+                          *[c.alias(f"_{n}") for c, n in zip(doubles + longs, EMA_VALUE_COLUMNS)])
+    return typed.select("log_shard", "log_offset", "symbol",
+                        *[F.when(F.col("valid"), F.col(f"_{n}")).alias(n) for n in EMA_VALUE_COLUMNS],
+                        "valid", *keep)
 
 
 def valid_ema(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
