@@ -1,19 +1,22 @@
 """Zero-seeded EMAs of window closes, per symbol, with advisories.
 
-The recurrence is folded per symbol in ``applyInPandas`` after Spark has
-reduced ticks to closes in the JVM.  A symbol contributes one row per
-window, so a group is bounded by the covered time span divided by the window
-size (288 rows per day at 5 minutes) however many ticks the symbol has.
+Spark reduces ticks to closes in the JVM first.  The closes are then
+hash-partitioned by symbol and sorted by window inside each partition, and
+``mapInPandas`` folds every symbol's run in one pass over the partition,
+carrying the state across Arrow batches.  A symbol contributes one row per
+window, so its run is bounded by the covered time span divided by the window
+size (288 rows per day at 5 minutes) however many ticks it has.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.arrow import float_column
-from tickwise.functions.ema_kernel import LIVE_ALPHA_LONG, LIVE_ALPHA_SHORT, fold_with_previous
+from tickwise.functions.ema_kernel import LIVE_ALPHA_LONG, LIVE_ALPHA_SHORT
+from tickwise.operators.joins import bounded_broadcast
 from tickwise.operators.signals import advisory
 
 SIGNAL_COLUMNS = ["symbol", "window_start_ms", "window_end_ms", "close_price", "ema_short",
@@ -23,17 +26,31 @@ _FOLD_SCHEMA = ("symbol string, window_start_ms bigint, window_end_ms bigint, cl
 SEED_SCHEMA = "symbol string, ema_short double, ema_long double"
 
 
-def _fold_frame(pdf: pd.DataFrame, a_short: float, a_long: float, seed_short: float,
-                seed_long: float) -> pd.DataFrame:
-    pdf = pdf.sort_values("window_start_ms", kind="stable").reset_index(drop=True)
-    pdf = pdf[["symbol", "window_start_ms", "window_end_ms", "close_price"]]
-    prices = pdf["close_price"].astype("float64").tolist()
-    s, ps = fold_with_previous(prices, a_short, seed_short)
-    lg, pl = fold_with_previous(prices, a_long, seed_long)
-    return pdf.assign(close_price=float_column(prices), ema_short=float_column(s), prev_short=float_column(ps),
-                      ema_long=float_column(lg), prev_long=float_column(pl))[
-        ["symbol", "window_start_ms", "window_end_ms", "close_price", "ema_short", "prev_short",
-         "ema_long", "prev_long"]]
+def _fold_runs(alpha_short: float, alpha_long: float):
+    ks, kl = 1.0 - alpha_short, 1.0 - alpha_long
+
+    def fold(batches):
+        cur, s, lg = None, 0.0, 0.0
+        for pdf in batches:
+            n = len(pdf)
+            if n == 0:
+                continue
+            syms = pdf["symbol"].tolist()
+            xs = pdf["close_price"].to_numpy(dtype="float64").tolist()
+            s0 = pdf["_seed_short"].to_numpy(dtype="float64").tolist()
+            l0 = pdf["_seed_long"].to_numpy(dtype="float64").tolist()
+            es, ps, el, pl = (np.empty(n) for _ in range(4))
+            for i in range(n):
+                if syms[i] != cur:
+                    cur, s, lg = syms[i], s0[i], l0[i]
+                ps[i], pl[i] = s, lg
+                s = s * ks + xs[i] * alpha_short
+                lg = lg * kl + xs[i] * alpha_long
+                es[i], el[i] = s, lg
+            yield pdf[["symbol", "window_start_ms", "window_end_ms"]].assign(
+                close_price=float_column(xs), ema_short=float_column(es), prev_short=float_column(ps),
+                ema_long=float_column(el), prev_long=float_column(pl))
+    return fold
 
 
 def ema_signals(closes: DataFrame, seeds: DataFrame | None = None,
@@ -45,24 +62,13 @@ def ema_signals(closes: DataFrame, seeds: DataFrame | None = None,
     """
     slim = closes.select("symbol", "window_start_ms", "window_end_ms", "close_price")
     if seeds is None:
-        def run(pdf: pd.DataFrame) -> pd.DataFrame:
-            return _fold_frame(pdf, alpha_short, alpha_long, 0.0, 0.0)
-        folded = slim.groupBy("symbol").applyInPandas(run, _FOLD_SCHEMA)
+        seeded = slim.select("*", F.lit(0.0).alias("_seed_short"), F.lit(0.0).alias("_seed_long"))
     else:
-        def run_seeded(pdf: pd.DataFrame, seed: pd.DataFrame) -> pd.DataFrame:
-            if pdf.empty:
-                return _EMPTY_FOLD.copy()
-            s0 = float(seed["ema_short"].iloc[0]) if len(seed) else 0.0
-            l0 = float(seed["ema_long"].iloc[0]) if len(seed) else 0.0
-            return _fold_frame(pdf, alpha_short, alpha_long, s0, l0)
-        folded = (slim.groupBy("symbol")
-                  .cogroup(seeds.select("symbol", "ema_short", "ema_long").groupBy("symbol"))
-                  .applyInPandas(run_seeded, _FOLD_SCHEMA))
+        start = seeds.select("symbol", F.col("ema_short").alias("_seed_short"), F.col("ema_long").alias("_seed_long"))
+        seeded = slim.join(bounded_broadcast(start), "symbol", "left").select(
+            "symbol", "window_start_ms", "window_end_ms", "close_price",
+            F.coalesce("_seed_short", F.lit(0.0)).alias("_seed_short"),
+            F.coalesce("_seed_long", F.lit(0.0)).alias("_seed_long"))
+    ordered = seeded.repartition("symbol").sortWithinPartitions("symbol", "window_start_ms")
+    folded = ordered.mapInPandas(_fold_runs(alpha_short, alpha_long), _FOLD_SCHEMA)
     return folded.withColumn("advisory", advisory()).select(*SIGNAL_COLUMNS)
-
-
-_EMPTY_FOLD = pd.DataFrame({
-    "symbol": pd.Series([], dtype=object), "window_start_ms": pd.Series([], dtype="int64"),
-    "window_end_ms": pd.Series([], dtype="int64"), "close_price": pd.Series([], dtype="float64"),
-    "ema_short": pd.Series([], dtype="float64"), "prev_short": pd.Series([], dtype="float64"),
-    "ema_long": pd.Series([], dtype="float64"), "prev_long": pd.Series([], dtype="float64")})

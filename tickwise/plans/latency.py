@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from tickwise.functions.parse import epoch_ms, long_integer
 from tickwise.plans.ema_log import ema_records, valid_ema_records
 from tickwise.sources.latency_logs import file_summaries, parse_lines, used_lines
-from tickwise.sources.tables import one_per_record, read_table
+from tickwise.sources.tables import one_per_record, read_lines, read_table
 
 # Report layout of the per-file latency summary.
 REPORT_TITLE = "Log File Latency Averages:"
@@ -22,7 +22,7 @@ LOG_HEADER = ("calc_latency_ms,arrival_latency_ms,symbol,ema_short,prev_short,em
 
 
 def latency_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "latency_lines")
+    return read_lines(spark, base, "latency_lines")
 
 
 def parse_latency_logs(spark: SparkSession, base: str) -> DataFrame:

@@ -25,6 +25,23 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Guarantee the cluster's default parallelism for per-row heavy work.
+
+    A table stored as a few large row groups scans as a few tasks; when that
+    is fewer than the cluster's default parallelism the rows are spread
+    round-robin first.  At scale a scan has far more splits than cores and
+    this is a no-op.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
+def read_lines(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """A line table (file_name, line_no, line) prepared for text parsing."""
+    return spread_scan(read_table(spark, base, name))
+
+
 def read_table_stream(spark: SparkSession, base: str, name: str, schema: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a landed table.
