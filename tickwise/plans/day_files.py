@@ -157,3 +157,8 @@ def file_signals(spark: SparkSession, base: str, size_minutes: int = 5,
     closes = window_closes(timed, size_minutes * MINUTE_MS, time_col="event_ms", order_time="event_ms",
                            tie_cols=("file_name", "line_no"))
     return ema_signals(closes).select(*SIGNAL_COLUMNS)
+
+
+def top_ten_ids(spark: SparkSession, base: str) -> DataFrame:
+    """The ten top-ranked IDs of the raw-row distribution."""
+    return top_ids(symbol_distribution(tick_lines(spark, base)), 10)

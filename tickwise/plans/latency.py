@@ -164,3 +164,9 @@ def latency_quantile_buckets(ema: DataFrame, bucket_minutes: int = 5, accuracy:
                 F.count(F.lit(1)).alias("n"),
                 F.percentile_approx("calc", 0.5, accuracy).alias("calc_p50"),
                 F.percentile_approx("calc", 0.99, accuracy).alias("calc_p99")))
+
+
+def latency_log_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """EMA records the latency logger sets apart: null payload, under seven fields, or bad times."""
+    rows = latency_log_rows(one_per_record(ema_records(spark, base)))
+    return rows.filter(~F.col("ok")).select("log_shard", "log_offset", "symbol", "payload", "received_ts")

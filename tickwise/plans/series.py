@@ -24,3 +24,8 @@ def tick_minute_breakouts(spark: SparkSession, base: str) -> DataFrame:
     """The breakout analysis applied to every symbol of the tick log, on trade time."""
     ticks = windowable_ticks(tick_records(spark, base))
     return breakouts(ticks, "symbol", "trade_time_ms", "price", ("trade_time_ms", "log_shard", "log_offset"))
+
+
+def breakout_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of the breakout alert report: every buy, then every sell, with time and value."""
+    return alert_report(breakout_report_job(spark, base), "series_key")

@@ -88,3 +88,9 @@ def trade_signal_job(spark: SparkSession, base: str, size_minutes: int = 5, grac
     """
     closes = on_time_closes(tick_records(spark, base), size_minutes * MINUTE_MS, grace_ms, block_size)
     return ema_signals(closes).select(*SIGNAL_COLUMNS)
+
+
+def tick_record_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Tick records whose payload does not decode, kept apart with the payload itself."""
+    decoded = decode_ticks(one_per_record(tick_records(spark, base)), keep=("payload",))
+    return decoded.filter(~F.col("valid")).select("log_shard", "log_offset", "record_ts", "symbol", "payload")
