@@ -89,7 +89,9 @@ def multi_size_closes(ticks: DataFrame, sizes_minutes: tuple[int, ...] = (1, 5,
     fine = window_closes(ticks, base * MINUTE_MS)
     parts = []
     for minutes in sizes:
-        bars = fine if minutes == base else rollup_closes(fine, minutes * MINUTE_MS)
+        # Every size, the finest included, reads the same subplan of ``fine``
+        # so Spark executes the tick aggregation once and reuses its shuffle.
+        bars = rollup_closes(fine, minutes * MINUTE_MS)
         parts.append(bars.select(F.lit(minutes).alias("window_minutes"), *CLOSE_COLUMNS))
     out = parts[0]
     for p in parts[1:]:
