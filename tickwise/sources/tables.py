@@ -62,8 +62,8 @@ def read_table_stream(spark: SparkSession, base: str, name: str, schema: str,
 def one_per_record(records: DataFrame) -> DataFrame:
     """Collapse landing copies: rows equal in (log_shard, log_offset) are one record.
 
-    Copies are identical rows, so any representative is the record.  This is
-    a hash aggregate with map-side combine, so repeated copies are merged
-    before the shuffle.
+    Copies of a record are identical rows, so a row-level ``distinct`` keeps
+    exactly one per record.  It plans as a hash aggregate on grouping keys
+    with map-side combine (no sort, unlike first-value de-duplication).
     """
-    return records.dropDuplicates(["log_shard", "log_offset"])
+    return records.distinct()
