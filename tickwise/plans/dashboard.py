@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.parse import DECIMAL_ONLY_RE, epoch_ms, long_integer
+from tickwise.operators.decode import valid_ema
 from tickwise.operators.joins import bounded_broadcast
 from tickwise.plans.ema_log import ema_records, latest_ema_table, valid_ema_records
 from tickwise.sources.tables import one_per_record, read_table
@@ -55,7 +56,7 @@ def watchlist_alerts(spark: SparkSession, base: str) -> DataFrame:
 def watchlist_latest(spark: SparkSession, base: str) -> DataFrame:
     """Current EMA values of every watched symbol, null where the symbol has none."""
     watched = watched_symbols(spark, base)
-    latest = latest_ema_table(valid_ema_records(spark, base)).select(
+    latest = latest_ema_table(valid_ema(ema_records(spark, base))).select(
         "symbol", "ema_short", "ema_long", "window_end_ms")
     return watched.join(latest, "symbol", "left").select(
         "viewer", "symbol", "ema_short", "ema_long", "window_end_ms")

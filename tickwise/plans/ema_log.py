@@ -62,7 +62,8 @@ def latest_ema_table(ema: DataFrame) -> DataFrame:
 
 
 def latest_ema(spark: SparkSession, base: str) -> DataFrame:
-    return latest_ema_table(valid_ema_records(spark, base))
+    """Current EMA state per symbol.  Copies of a record cannot change a max, so none are collapsed."""
+    return latest_ema_table(valid_ema(ema_records(spark, base)))
 
 
 def _same(a: F.Column, b: F.Column) -> F.Column:

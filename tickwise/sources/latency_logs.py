@@ -47,31 +47,30 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def file_summaries(lines: DataFrame) -> DataFrame:
-    """Per file: data-line count, bad lines, sums over used lines, and the warm-up line's values.
+    """Per file: data-line count, bad lines, sums over used lines.
 
     Every line after line 1 is a data line; it is bad unless its first two
     fields read as decimal numbers.  The first data line is a warm-up and is
-    excluded from the sums.  One partial + final aggregate, so a very large
-    file is combined map-side rather than ordered in one task.
+    taken back out of the sums.  One partial + final aggregate over all
+    lines (line 1 included, so header-only files still get a row): a very
+    large file is combined map-side rather than ordered in one task.
     """
     parts = F.split(F.col("line"), ",", -1)
     calc, arrival = decimal_number(F.get(parts, 0)), decimal_number(F.get(parts, 1))
-    data = lines.filter(F.col("line_no") > 1).select(
-        "file_name", "line_no", calc.alias("calc"), arrival.alias("arrival"))
-    good = F.col("calc").isNotNull() & F.col("arrival").isNotNull()
-    warm = F.min_by(F.struct("calc", "arrival"), "line_no")
-    summary = data.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.count_if(~good).alias("bad_rows"),
+    typed = lines.select("file_name", "line_no", (F.col("line_no") > 1).alias("is_data"),
+                         calc.alias("calc"), arrival.alias("arrival"))
+    good = F.col("is_data") & F.col("calc").isNotNull() & F.col("arrival").isNotNull()
+    warm = F.min_by(F.struct("calc", "arrival"), F.when(F.col("is_data"), F.col("line_no")))
+    summary = typed.groupBy("file_name").agg(
+        F.count_if("is_data").alias("data_lines"),
+        F.count_if(F.col("is_data") & ~good).alias("bad_rows"),
         F.sum(F.when(good, F.col("calc"))).alias("calc_sum_all"),
         F.sum(F.when(good, F.col("arrival"))).alias("arrival_sum_all"),
         warm.alias("warm"))
-    files = lines.select("file_name").distinct()
-    full = files.join(summary, "file_name", "left")
-    rows_used = F.greatest(F.coalesce(F.col("data_lines"), F.lit(0)) - 1, F.lit(0))
-    return full.select(
+    rows_used = F.greatest(F.col("data_lines") - 1, F.lit(0))
+    return summary.select(
         "file_name", speed_of(F.col("file_name")).alias("speed"),
-        rows_used.alias("rows_used"), F.coalesce(F.col("bad_rows"), F.lit(0)).alias("bad_rows"),
+        rows_used.alias("rows_used"), F.col("bad_rows"),
         (F.col("calc_sum_all") - F.col("warm.calc")).alias("calc_sum"),
         (F.col("arrival_sum_all") - F.col("warm.arrival")).alias("arrival_sum"))
 
