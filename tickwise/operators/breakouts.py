@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.arrow import float_column
+from tickwise.functions.timefmt import utc_datetime_text
 from tickwise.functions.ema_kernel import OFFLINE_ALPHA_LONG, OFFLINE_ALPHA_SHORT, reseeded_fold
 
 MINUTE_MS = 60_000
@@ -81,7 +82,7 @@ def alert_report(flags: DataFrame, key: str) -> DataFrame:
 def write_alert_report(report: DataFrame, key: str, path: str) -> str:
     """Write the report as headed CSV: buys first, then sells, each in time order."""
     (report.orderBy("section", key, "minute_ms").drop("section")
-     .withColumn("time", F.date_format(F.timestamp_millis("minute_ms"), "yyyy-MM-dd HH:mm:ss"))
+     .withColumn("time", utc_datetime_text(F.col("minute_ms"), " "))
      .select("signal", key, "time", "value")
      .write.mode("overwrite").option("header", True).csv(path))
     return path

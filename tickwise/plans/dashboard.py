@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.parse import DECIMAL_ONLY_RE, epoch_ms, long_integer
+from tickwise.functions.timefmt import utc_clock, utc_date
 from tickwise.operators.decode import valid_ema
 from tickwise.operators.joins import bounded_broadcast
 from tickwise.plans.ema_log import ema_records, latest_ema_table, valid_ema_records
@@ -67,7 +68,7 @@ def advisory_counts(spark: SparkSession, base: str) -> DataFrame:
     adv = advisory_records(spark, base).filter(
         F.col("payload").isin("BUY", "SELL") & F.col("symbol_key").isNotNull())
     adv = one_per_record(adv)
-    return (adv.groupBy(F.col("symbol_key").alias("symbol"), F.to_date("record_ts").alias("trade_date"))
+    return (adv.groupBy(F.col("symbol_key").alias("symbol"), utc_date(F.col("record_ts")).alias("trade_date"))
             .agg(F.count_if(F.col("payload") == "BUY").alias("buys"),
                  F.count_if(F.col("payload") == "SELL").alias("sells")))
 
@@ -75,7 +76,7 @@ def advisory_counts(spark: SparkSession, base: str) -> DataFrame:
 def advisory_alert_lines(spark: SparkSession, base: str) -> DataFrame:
     """One readable line per advisory: ``Time: HH:mm:ss - <symbol>: <advisory>`` (UTC)."""
     adv = observed_advisories(spark, base)
-    line = F.format_string("Time: %s - %s: %s", F.date_format("record_ts", "HH:mm:ss"),
+    line = F.format_string("Time: %s - %s: %s", utc_clock(epoch_ms(F.col("record_ts"))),
                            F.coalesce(F.col("symbol_key"), F.lit("")), F.col("payload"))
     return adv.select("log_shard", "log_offset", F.col("symbol_key").alias("symbol"),
                       F.col("payload").alias("advisory"), epoch_ms(F.col("record_ts")).alias("alert_ms"),

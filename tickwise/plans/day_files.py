@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.parse import first_field
+from tickwise.functions.timefmt import utc_midnight_ms
 from tickwise.operators.bars import MINUTE_MS, window_closes
 from tickwise.operators.ema import SIGNAL_COLUMNS, ema_signals
 from tickwise.operators.ranking import global_row_number
@@ -152,7 +153,7 @@ def file_signals(spark: SparkSession, base: str, size_minutes: int = 5,
                  date_format: str = "dd-MM-yyyy") -> DataFrame:
     """Signal rules straight over raw day files, windowed on trading date and time."""
     ticks = kept_ticks(tick_lines(spark, base))
-    day_ms = F.unix_millis(F.try_to_timestamp(F.col("trading_date"), F.lit(date_format)))
+    day_ms = utc_midnight_ms(F.col("trading_date"), date_format)
     timed = ticks.withColumn("event_ms", day_ms + F.col("trade_time_ms")).filter(F.col("event_ms").isNotNull())
     closes = window_closes(timed, size_minutes * MINUTE_MS, time_col="event_ms", order_time="event_ms",
                            tie_cols=("file_name", "line_no"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.functions.parse import epoch_ms, long_integer
+from tickwise.functions.timefmt import utc_iso_ms
 from tickwise.plans.ema_log import ema_records, valid_ema_records
 from tickwise.sources.latency_logs import file_summaries, parse_lines, used_lines
 from tickwise.sources.tables import one_per_record, read_lines, read_table
@@ -113,10 +114,7 @@ def write_latency_summary(lines: DataFrame, path: str) -> str:
 
 def iso_utc_ms(ms: F.Column) -> F.Column:
     """Epoch ms as ``yyyy-MM-ddTHH:mm:ss[.SSS]Z`` in UTC; the fraction only when non-zero."""
-    ts = F.timestamp_millis(ms)
-    whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.date_format(ts, ".SSS")
-    return F.concat(whole, F.when(F.pmod(ms, F.lit(1000)) != 0, frac).otherwise(F.lit("")), F.lit("Z"))
+    return utc_iso_ms(ms)
 
 
 def latency_log_rows(ema: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.parse import epoch_ms
+from tickwise.functions.timefmt import utc_date
 from tickwise.operators.decode import decode_ticks
 from tickwise.plans.ticks import tick_records
 from tickwise.sources.tables import one_per_record
@@ -61,7 +62,7 @@ def approx_distinct_symbols(spark: SparkSession, base: str, rsd: float = 0.005)
     for a distinct count; the sketch merges map-side.
     """
     t = tick_records(spark, base).filter(F.col("symbol_key").isNotNull())
-    return t.groupBy(F.to_date("record_ts").alias("trade_date")).agg(
+    return t.groupBy(utc_date(F.col("record_ts")).alias("trade_date")).agg(
         F.approx_count_distinct("symbol_key", rsd).cast("bigint").alias("symbols"))
 
 
