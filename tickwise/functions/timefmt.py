@@ -47,3 +47,15 @@ def utc_midnight_ms(date_text: Column, pattern: str) -> Column:
     """Epoch ms of 00:00 UTC on the date ``date_text`` spells in ``pattern``; null if it does not parse."""
     parsed = F.to_date(F.try_to_timestamp(date_text, F.lit(pattern)))
     return F.unix_date(parsed).cast("bigint") * F.lit(DAY_MS)
+
+
+def utc_text_to_ms(text: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Epoch ms of a date-time text read as UTC; null if it does not parse.
+
+    The text is parsed, then its wall-clock fields (which do not depend on
+    the session zone) are summed as UTC.
+    """
+    wall = F.try_to_timestamp(text, F.lit(pattern)).cast("timestamp_ntz")
+    return (F.unix_date(F.to_date(wall)).cast("bigint") * F.lit(DAY_MS)
+            + F.hour(wall).cast("bigint") * 3_600_000 + F.minute(wall).cast("bigint") * 60_000
+            + F.second(wall).cast("bigint") * 1000 + F.date_format(wall, "SSS").cast("bigint"))

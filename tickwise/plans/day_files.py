@@ -59,7 +59,7 @@ def tick_reject_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def replay_schedule(ticks: DataFrame, speed: int = 1, static: bool = False, start_ms: int = 0,
                     block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """Add ``replay_offset_ms``: the sum of the delays of the file's earlier kept lines.
+    """Add ``gap_ms`` and ``replay_offset_ms`` (the sum of the delays of the file's earlier kept lines).
 
     Each line's delay is its trading-time gap to the previous kept line (the
     first measured from 07:00) integer-divided by ``speed``, or a fixed
@@ -88,14 +88,17 @@ def replay_schedule(ticks: DataFrame, speed: int = 1, static: bool = False, star
     prev_last = F.coalesce(F.lag("_last_t").over(wb), F.lit(SESSION_OPEN_MS))
     first_delay = (F.lit(STATIC_GAP_MS // speed) if static
                    else F.floor(F.abs(F.col("_first_t") - prev_last) / F.lit(speed)).cast("bigint"))
-    blocks = summary.select("file_name", "_blk", first_delay.alias("_first_delay"), "_local_sum")
-    blocks = blocks.select("file_name", "_blk", "_first_delay", F.coalesce(
+    blocks = summary.select("file_name", "_blk", first_delay.alias("_first_delay"), "_local_sum",
+                            prev_last.alias("_block_prev_t"))
+    blocks = blocks.select("file_name", "_blk", "_first_delay", "_block_prev_t", F.coalesce(
         F.sum(F.col("_first_delay") + F.col("_local_sum")).over(before), F.lit(0)).alias("_block_offset"))
     joined = local.join(blocks, ["file_name", "_blk"])
     delay = F.coalesce(F.col("_delay_local"), F.col("_first_delay"))
     within = F.coalesce(F.sum(delay).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    prev_t = F.coalesce(F.col("_prev_t"), F.col("_block_prev_t"))
     return (joined.withColumn("replay_offset_ms", F.col("_block_offset") + within)
-            .drop("_blk", "_prev_t", "_delay_local", "_first_delay", "_block_offset"))
+            .withColumn("gap_ms", F.abs(F.col("trade_time_ms") - prev_t))
+            .drop("_blk", "_prev_t", "_delay_local", "_first_delay", "_block_offset", "_block_prev_t"))
 
 
 def replay_tick_files(spark: SparkSession, base: str, speed: int = 1, static: bool = False,

@@ -35,6 +35,20 @@ def encode_ema(spark: SparkSession, base: str) -> DataFrame:
                       (text == F.col("payload")).alias("same"))
 
 
+def ema_wire(signals: DataFrame, updated_ms: F.Column | None = None) -> DataFrame:
+    """EMA updates as keyed wire records: key = symbol, value = the seven-field text.
+
+    ``updated_ms`` is the update clock; by default the latest record time of
+    the window (``last_record_ms``) when present, else the window end.
+    """
+    clock = updated_ms if updated_ms is not None else (
+        F.col("last_record_ms") if "last_record_ms" in signals.columns else F.col("window_end_ms"))
+    value = F.concat_ws(",", *[double_text(F.col(c)) for c in ("ema_short", "prev_short", "ema_long", "prev_long")],
+                        clock.cast("string"), F.col("window_start_ms").cast("string"),
+                        F.col("window_end_ms").cast("string"))
+    return signals.select(F.col("symbol").alias("key"), value.alias("value"))
+
+
 def ema_record_signals(spark: SparkSession, base: str) -> DataFrame:
     """BUY/SELL re-derived from each published update's own current and previous values."""
     ema = valid_ema_records(spark, base)
