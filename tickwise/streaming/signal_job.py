@@ -27,6 +27,7 @@ from tickwise.operators.bars import MINUTE_MS
 from tickwise.operators.decode import valid_ticks
 from tickwise.operators.ema import SEED_SCHEMA, SIGNAL_COLUMNS, ema_signals
 from tickwise.operators.lateness import with_stream_time
+from tickwise.plans.ema_log import ema_wire
 
 _SHARDS = "log_shard INT, stream_time_ms BIGINT"
 _OPEN = ("symbol STRING, window_start_ms BIGINT, "
@@ -45,6 +46,7 @@ class SignalStreamJob:
         self.grace_ms = grace_ms
         self.ema_path = os.path.join(root, "out", ema_stream)
         self.advisory_path = os.path.join(root, "out", advisory_stream)
+        self.ema_wire_path = os.path.join(root, "out", f"{ema_stream}_wire")
         self.state_path = os.path.join(root, "state")
         self.checkpoint = os.path.join(root, "checkpoint")
 
@@ -107,6 +109,9 @@ class SignalStreamJob:
 
         out = signals.select(*SIGNAL_COLUMNS)
         out.write.mode("overwrite").parquet(os.path.join(self.ema_path, f"batch={batch_id}"))
+        ema_wire(signals.join(closes.select("symbol", "window_start_ms", "last_record_ms"),
+                              ["symbol", "window_start_ms"])).write.mode("overwrite").parquet(
+            os.path.join(self.ema_wire_path, f"batch={batch_id}"))
         (out.filter(F.col("advisory").isNotNull())
          .select(F.col("symbol").alias("key"), F.col("advisory").alias("value"), "window_end_ms")
          .write.mode("overwrite").parquet(os.path.join(self.advisory_path, f"batch={batch_id}")))
@@ -142,6 +147,10 @@ class SignalStreamJob:
                                                "symbol_key STRING, payload STRING, received_ts TIMESTAMP")
         self._step(empty, version, flush=True)
 
+    def published_wire(self) -> DataFrame:
+        """EMA updates as keyed wire records (key = symbol, seven-field value)."""
+        return self.spark.read.parquet(self.ema_wire_path).select("key", "value")
+
     def published(self) -> DataFrame:
         """Every EMA update the job has published, across batches and restarts."""
         return self.spark.read.parquet(self.ema_path).select(*SIGNAL_COLUMNS)
