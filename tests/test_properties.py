@@ -77,3 +77,24 @@ def test_signal_fold_matches_brute_force(spark, rows):
             assert _same(r.ema_short, s) and _same(r.ema_long, lg)
             want = "BUY" if ps <= pl and s > lg else "SELL" if ps >= pl and s < lg else None
             assert r.advisory == want
+
+
+line = st.tuples(st.integers(0, 86_399_999), st.sampled_from(["f1", "f2"]))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(line, min_size=1, max_size=30), speed=st.integers(1, 500), static=st.booleans())
+def test_replay_offsets_match_brute_force(spark, rows, speed, static):
+    from tickwise.plans.day_files import replay_schedule
+
+    data = [(f, i + 1, t) for i, (t, f) in enumerate(rows)]
+    df = spark.createDataFrame(data, "file_name string, line_no bigint, trade_time_ms bigint")
+    got = {(r.file_name, r.line_no): r.replay_offset_ms
+           for r in replay_schedule(df, speed=speed, static=static, block_size=3).collect()}
+    want, state = {}, {}
+    for f, n, t in data:
+        prev, offset = state.get(f, (7 * 3_600_000, 0))
+        want[(f, n)] = offset
+        delay = (60_000 // speed) if static else abs(t - prev) // speed
+        state[f] = (t, offset + delay)
+    assert got == want
