@@ -41,7 +41,7 @@ def main(argv: list[str]) -> int:
     job, base, out, *params = argv
     kwargs = dict(p.split("=", 1) for p in params)
     spark = build_session(app_name=f"tickwise-{job}")
-    find_job(job)(spark, base, **{k: _value(v) for k, v in kwargs.items()}).write.mode("overwrite").parquet(out)
+    find_job(job)(spark, base, **{k: _value(v) for k, v in kwargs.items()}).write.parquet(out)
     spark.stop()
     return 0
 

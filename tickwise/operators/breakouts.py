@@ -84,5 +84,5 @@ def write_alert_report(report: DataFrame, key: str, path: str) -> str:
     (report.orderBy("section", key, "minute_ms").drop("section")
      .withColumn("time", utc_datetime_text(F.col("minute_ms"), " "))
      .select("signal", key, "time", "value")
-     .write.mode("overwrite").option("header", True).csv(path))
+     .write.option("header", True).csv(path))
     return path

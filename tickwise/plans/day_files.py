@@ -39,9 +39,9 @@ def write_ingested(spark: SparkSession, base: str, out_dir: str) -> tuple[str, s
     lines = tick_lines(spark, base)
     classified = classify_lines(lines, keep=("line",)).persist()
     ticks_path, rejects_path = f"{out_dir}/file_ticks", f"{out_dir}/file_rejects"
-    classified.filter(F.col("reason").isNull()).select(*TICK_FILE_COLUMNS).write.mode("overwrite").parquet(ticks_path)
+    classified.filter(F.col("reason").isNull()).select(*TICK_FILE_COLUMNS).write.parquet(ticks_path)
     (classified.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
-     .write.mode("overwrite").parquet(rejects_path))
+     .write.parquet(rejects_path))
     classified.unpersist()
     return ticks_path, rejects_path
 
@@ -120,7 +120,7 @@ def publish_replay(records: DataFrame, out_dir: str) -> str:
     (records.select(F.col("symbol_key").alias("key"), F.col("payload").alias("value"), "file_name",
                     "line_no", "replay_offset_ms")
      .repartition("key").sortWithinPartitions("replay_offset_ms", "file_name", "line_no")
-     .write.mode("overwrite").parquet(path))
+     .write.parquet(path))
     return path
 
 
@@ -143,7 +143,7 @@ def write_distribution(dist: DataFrame, path: str) -> str:
     """Save the distribution as headed CSV, ordered by rank across part files."""
     (dist.select(F.col("id").alias("ID"), F.col("count").alias("Count"),
                  F.col("percentage").alias("Percentage"), F.col("rank").alias("Rank"))
-     .orderBy("Rank").write.mode("overwrite").option("header", True).csv(path))
+     .orderBy("Rank").write.option("header", True).csv(path))
     return path
 
 

@@ -47,7 +47,7 @@ def latency_report_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_latency_report(report: DataFrame, path: str) -> str:
-    report.orderBy("file_name").write.mode("overwrite").option("header", True).csv(path)
+    report.orderBy("file_name").write.option("header", True).csv(path)
     return path
 
 
@@ -108,7 +108,7 @@ def write_latency_summary(lines: DataFrame, path: str) -> str:
     header = spark.createDataFrame([(i, "", t) for i, t in enumerate(head)], "o int, file_name string, line string")
     body = lines.select(F.lit(len(head)).alias("o"), "file_name", "line")
     (header.unionByName(body).orderBy("o", "file_name").select("line")
-     .coalesce(1).write.mode("overwrite").text(path))
+     .coalesce(1).write.text(path))
     return path
 
 

@@ -24,7 +24,7 @@ def snapshot_state(signals: DataFrame) -> DataFrame:
 
 
 def write_snapshot(state: DataFrame, path: str) -> str:
-    state.write.mode("overwrite").json(path)
+    state.write.json(path)
     return path
 
 

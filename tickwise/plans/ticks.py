@@ -35,10 +35,10 @@ def write_tick_table(spark: SparkSession, base: str, out_dir: str) -> tuple[str,
     decoded = decode_ticks(one_per_record(tick_records(spark, base)), keep=("payload",))
     decoded = decoded.persist()
     ticks_path, rejects_path = f"{out_dir}/ticks", f"{out_dir}/tick_rejects"
-    decoded.filter("valid").select(*TICK_COLUMNS).write.mode("overwrite").parquet(ticks_path)
+    decoded.filter("valid").select(*TICK_COLUMNS).write.parquet(ticks_path)
     (decoded.filter(~F.col("valid"))
      .select("log_shard", "log_offset", "record_ts", "symbol", "payload")
-     .write.mode("overwrite").parquet(rejects_path))
+     .write.parquet(rejects_path))
     decoded.unpersist()
     return ticks_path, rejects_path
 

@@ -18,6 +18,7 @@ from tickwise.operators.decode import valid_ema
 from tickwise.plans.dashboard import advisory_feed, ema_feed
 from tickwise.plans.ema_log import latest_ema_table
 from tickwise.plans.latency import LOG_HEADER, LOGGER_COLUMNS, latency_log_rows, latency_quantile_buckets
+from tickwise.streaming.batches import BatchStore
 
 # How long a landing copy of a record may trail the original.
 DEFAULT_COPY_DELAY = "1 day"
@@ -36,34 +37,32 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
 
 
 class VersionedTable:
-    """A small result table rewritten per micro-batch under ``v=<batch_id>``.
+    """A small result table rewritten per micro-batch as a new committed version.
 
-    Re-running a batch overwrites its own version; readers take the newest
-    committed version, so a restart never sees a half-written table.
+    Re-running a batch writes a new attempt; readers take the newest
+    committed version, so a restart never sees a half-written table and
+    nothing is deleted.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path, self.schema = spark, path, schema
-        self.commits = os.path.join(path, "_commits")
-
-    def latest(self, before: int | None = None) -> int | None:
-        try:
-            log = self.spark.read.schema("version BIGINT").parquet(self.commits)
-        except Exception:
-            return None
-        if before is not None:
-            log = log.filter(F.col("version") < before)
-        return log.agg(F.max("version")).first()[0]
-
-    def read(self, version: int | None = None) -> DataFrame:
-        v = self.latest() if version is None else version
-        if v is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(os.path.join(self.path, f"v={v}"))
+        self.spark, self.schema = spark, schema
+        self.store = BatchStore(spark, path)
+
+    def latest(self, before: int | None = None):
+        return self.store.latest(before)
+
+    def read(self) -> DataFrame:
+        """The newest committed version."""
+        return self.read_version(self.store.latest())
+
+    def read_version(self, ref) -> DataFrame:
+        """A given committed version; empty when ``ref`` is None."""
+        return self.store.read("table", self.schema, ref)
 
     def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.path, f"v={version}"))
-        self.spark.createDataFrame([(version,)], "version BIGINT").write.mode("append").parquet(self.commits)
+        attempt = self.store.new_attempt()
+        self.store.write(df, "table", version, attempt)
+        self.store.commit(version, attempt)
 
 
 LATEST_SCHEMA = ("symbol STRING, ema_short DOUBLE, ema_long DOUBLE, window_start_ms BIGINT, "
@@ -81,7 +80,7 @@ def start_latest_ema(spark: SparkSession, ema_records: DataFrame, root: str, ava
         key = F.struct("window_end_ms", "updated_ms", "log_shard", "log_offset")
         fresh = ema.withColumn("updated_key", key).select(
             "symbol", "ema_short", "ema_long", "window_start_ms", "window_end_ms", "updated_ms", "updated_key")
-        current = table.read(table.latest(before=batch_id))
+        current = table.read_version(table.latest(before=batch_id))
         both = current.unionByName(fresh)
         best = both.groupBy("symbol").agg(F.max_by(F.struct(*both.columns), "updated_key").alias("r"))
         table.write(best.select("r.*"), batch_id)
@@ -134,23 +133,24 @@ def start_latency_logger(spark: SparkSession, ema_records: DataFrame, root: str,
                          processing_time: str | None = None) -> StreamingQuery:
     """Append latency log lines (under an 11-name header) and set malformed records apart.
 
-    Every micro-batch writes its own log part named by batch id, so a
-    restarted job continues after the last logged batch and a re-run batch
-    replaces its own part.
+    Every micro-batch writes its own log part, typed rows and rejects into a
+    new attempt folder and commits them together, so a restarted job
+    continues after the last logged batch and a re-run batch is read once.
     """
-    log_dir, reject_dir, rows_dir = (os.path.join(root, d) for d in ("latency_log", "latency_rejects",
-                                                                     "latency_rows"))
+    store = BatchStore(spark, os.path.join(root, "latency_logger"))
 
     def log(batch: DataFrame, batch_id: int) -> None:
+        attempt = store.new_attempt()
         rows = latency_log_rows(batch).persist()
         good = rows.filter("ok")
-        good.select(*LOGGER_COLUMNS).write.mode("overwrite").parquet(os.path.join(rows_dir, f"batch={batch_id}"))
+        store.write(good.select(*LOGGER_COLUMNS), "rows", batch_id, attempt)
         header = spark.createDataFrame([(0, 0, 0, LOG_HEADER)], "o INT, s INT, f BIGINT, line STRING")
         body = good.select(F.lit(1).alias("o"), F.col("log_shard").alias("s"), F.col("log_offset").alias("f"), "line")
-        (header.unionByName(body).orderBy("o", "s", "f").select("line").coalesce(1)
-         .write.mode("overwrite").text(os.path.join(log_dir, f"batch={batch_id}")))
-        (rows.filter(~F.col("ok")).select("log_shard", "log_offset", "symbol", "payload", "received_ts")
-         .write.mode("overwrite").parquet(os.path.join(reject_dir, f"batch={batch_id}")))
+        store.write(header.unionByName(body).orderBy("o", "s", "f").select("line").coalesce(1), "log", batch_id,
+                    attempt, fmt="text")
+        store.write(rows.filter(~F.col("ok")).select("log_shard", "log_offset", "symbol", "payload", "received_ts"),
+                    "rejects", batch_id, attempt)
+        store.commit(batch_id, attempt)
         rows.unpersist()
 
     writer = one_per_record_stream(ema_records).writeStream.foreachBatch(log).option(
@@ -159,7 +159,7 @@ def start_latency_logger(spark: SparkSession, ema_records: DataFrame, root: str,
 
 
 def read_latency_rows(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, "latency_rows")).select(*LOGGER_COLUMNS)
+    return BatchStore(spark, os.path.join(root, "latency_logger")).read_all("rows").select(*LOGGER_COLUMNS)
 
 
 def start_dashboard_feed(spark: SparkSession, ema_records: DataFrame, advisory_records: DataFrame, root: str,

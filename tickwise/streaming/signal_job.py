@@ -6,11 +6,12 @@ every window whose end plus grace every shard's stream time has passed,
 folds EMAs over the closed windows from each symbol's saved state, and
 publishes EMA updates and advisories keyed by symbol.
 
-State lives in three small tables versioned by batch id under the job's
-state folder (shard stream times, open windows, EMA state) plus a commit
-log.  A batch reads the latest committed version before its own id and
-overwrites its own outputs, so a re-executed batch after a failure or a
-restart from the checkpoint produces the same rows once.  When the input is
+State lives in three small tables versioned by batch id (shard stream
+times, open windows, EMA state), written with the outputs into a fresh
+attempt folder and committed together (:class:`BatchStore`).  A batch reads
+the latest committed state before its own id; a batch executed again after a
+failure or a restart writes a new attempt, and readers take the newest
+committed one, so every window is published once.  When the input is
 known complete, :meth:`SignalStreamJob.flush` closes the remaining windows.
 """
 
@@ -28,11 +29,11 @@ from tickwise.operators.decode import valid_ticks
 from tickwise.operators.ema import SEED_SCHEMA, SIGNAL_COLUMNS, ema_signals
 from tickwise.operators.lateness import with_stream_time
 from tickwise.plans.ema_log import ema_wire
+from tickwise.streaming.batches import BatchStore
 
 _SHARDS = "log_shard INT, stream_time_ms BIGINT"
 _OPEN = ("symbol STRING, window_start_ms BIGINT, "
          "w STRUCT<neg_t: BIGINT, tie0: INT, tie1: BIGINT, price: DOUBLE>, last_record_ms BIGINT")
-_COMMITS = "version BIGINT"
 
 
 class SignalStreamJob:
@@ -44,37 +45,19 @@ class SignalStreamJob:
         self.root = root
         self.size_ms = size_minutes * MINUTE_MS
         self.grace_ms = grace_ms
-        self.ema_path = os.path.join(root, "out", ema_stream)
-        self.advisory_path = os.path.join(root, "out", advisory_stream)
-        self.ema_wire_path = os.path.join(root, "out", f"{ema_stream}_wire")
-        self.state_path = os.path.join(root, "state")
+        self.ema_stream, self.advisory_stream = ema_stream, advisory_stream
+        self.wire_stream = f"{ema_stream}_wire"
+        self.store = BatchStore(spark, os.path.join(root, "batches"))
         self.checkpoint = os.path.join(root, "checkpoint")
 
-    # -- state tables ---------------------------------------------------
-    def _latest(self, before: int) -> int | None:
-        path = os.path.join(self.state_path, "commits")
-        try:
-            row = (self.spark.read.schema(_COMMITS).parquet(path)
-                   .filter(F.col("version") < before).agg(F.max("version")).first())
-        except Exception:
-            return None
-        return None if row is None else row[0]
-
-    def _read(self, name: str, schema: str, version: int | None) -> DataFrame:
-        if version is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(os.path.join(self.state_path, name, f"v={version}"))
-
-    def _write(self, df: DataFrame, name: str, version: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.state_path, name, f"v={version}"))
-
     # -- one step -------------------------------------------------------
     def _step(self, batch: DataFrame, batch_id: int, flush: bool = False) -> None:
-        spark = self.spark
-        prev = self._latest(batch_id)
-        shards = self._read("shards", _SHARDS, prev)
-        open_w = self._read("open", _OPEN, prev)
-        ema_state = self._read("ema", SEED_SCHEMA, prev)
+        store = self.store
+        prev = store.latest(before=batch_id)
+        attempt = store.new_attempt()
+        shards = store.read("shards", _SHARDS, prev)
+        open_w = store.read("open", _OPEN, prev)
+        ema_state = store.read("ema_state", SEED_SCHEMA, prev)
 
         ticks = valid_ticks(batch).withColumn("record_ms", epoch_ms(F.col("record_ts")))
         timed = with_stream_time(ticks).join(
@@ -100,32 +83,25 @@ class SignalStreamJob:
             threshold = new_shards.agg(F.min("stream_time_ms")).first()[0]
             due = F.lit(False) if threshold is None else (
                 F.col("window_start_ms") + F.lit(self.size_ms + self.grace_ms) <= F.lit(threshold))
-        closing = merged.filter(due)
-        still_open = merged.filter(~due)
-        closes = closing.select("symbol", "window_start_ms",
-                                (F.col("window_start_ms") + F.lit(self.size_ms)).alias("window_end_ms"),
-                                F.col("w.price").alias("close_price"), "last_record_ms")
+        closes = merged.filter(due).select(
+            "symbol", "window_start_ms", (F.col("window_start_ms") + F.lit(self.size_ms)).alias("window_end_ms"),
+            F.col("w.price").alias("close_price"), "last_record_ms")
         signals = ema_signals(closes, seeds=ema_state).persist()
 
-        out = signals.select(*SIGNAL_COLUMNS)
-        out.write.mode("overwrite").parquet(os.path.join(self.ema_path, f"batch={batch_id}"))
-        ema_wire(signals.join(closes.select("symbol", "window_start_ms", "last_record_ms"),
-                              ["symbol", "window_start_ms"])).write.mode("overwrite").parquet(
-            os.path.join(self.ema_wire_path, f"batch={batch_id}"))
-        (out.filter(F.col("advisory").isNotNull())
-         .select(F.col("symbol").alias("key"), F.col("advisory").alias("value"), "window_end_ms")
-         .write.mode("overwrite").parquet(os.path.join(self.advisory_path, f"batch={batch_id}")))
+        store.write(signals.select(*SIGNAL_COLUMNS), self.ema_stream, batch_id, attempt)
+        store.write(signals.filter(F.col("advisory").isNotNull())
+                    .select(F.col("symbol").alias("key"), F.col("advisory").alias("value"), "window_end_ms"),
+                    self.advisory_stream, batch_id, attempt)
+        store.write(ema_wire(signals.join(closes.select("symbol", "window_start_ms", "last_record_ms"),
+                                          ["symbol", "window_start_ms"])), self.wire_stream, batch_id, attempt)
 
         last = (signals.groupBy("symbol")
                 .agg(F.max_by(F.struct("ema_short", "ema_long"), "window_start_ms").alias("s"))
                 .select("symbol", "s.ema_short", "s.ema_long"))
-        new_ema = ema_state.join(last, "symbol", "left_anti").unionByName(last)
-
-        self._write(new_shards, "shards", batch_id)
-        self._write(still_open, "open", batch_id)
-        self._write(new_ema, "ema", batch_id)
-        spark.createDataFrame([(batch_id,)], _COMMITS).write.mode("append").parquet(
-            os.path.join(self.state_path, "commits"))
+        store.write(new_shards, "shards", batch_id, attempt)
+        store.write(merged.filter(~due), "open", batch_id, attempt)
+        store.write(ema_state.join(last, "symbol", "left_anti").unionByName(last), "ema_state", batch_id, attempt)
+        store.commit(batch_id, attempt)
         for df in (accepted, new_shards, merged, signals):
             df.unpersist()
 
@@ -141,16 +117,19 @@ class SignalStreamJob:
 
     def flush(self) -> None:
         """Close every open window: the input is complete (end of session)."""
-        latest = self._latest(1 << 62)
-        version = 0 if latest is None else latest + 1
+        latest = self.store.latest()
+        version = 0 if latest is None else latest[0] + 1
         empty = self.spark.createDataFrame([], "log_shard INT, log_offset BIGINT, record_ts TIMESTAMP, "
                                                "symbol_key STRING, payload STRING, received_ts TIMESTAMP")
         self._step(empty, version, flush=True)
 
-    def published_wire(self) -> DataFrame:
-        """EMA updates as keyed wire records (key = symbol, seven-field value)."""
-        return self.spark.read.parquet(self.ema_wire_path).select("key", "value")
-
     def published(self) -> DataFrame:
         """Every EMA update the job has published, across batches and restarts."""
-        return self.spark.read.parquet(self.ema_path).select(*SIGNAL_COLUMNS)
+        return self.store.read_all(self.ema_stream).select(*SIGNAL_COLUMNS)
+
+    def published_advisories(self) -> DataFrame:
+        return self.store.read_all(self.advisory_stream)
+
+    def published_wire(self) -> DataFrame:
+        """EMA updates as keyed wire records (key = symbol, seven-field value)."""
+        return self.store.read_all(self.wire_stream).select("key", "value")
