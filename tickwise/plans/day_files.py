@@ -12,7 +12,7 @@ from tickwise.operators.ema import SIGNAL_COLUMNS, ema_signals
 from tickwise.operators.ranking import global_row_number
 from tickwise.sources.day_files import (LAST_PRICE, SEC_TYPE, SYMBOL, TICK_FILE_COLUMNS, TRADING_DATE,
                                         classify_lines, kept_ticks, rejected_lines, scan_fields)
-from tickwise.sources.tables import read_lines, read_table
+from tickwise.sources.tables import read_lines
 
 # Replay clock: the first gap of a file is measured from 07:00:00.000.
 SESSION_OPEN_MS = 7 * 3_600_000

@@ -11,7 +11,7 @@ from tickwise.functions.parse import epoch_ms, long_integer
 from tickwise.functions.timefmt import utc_iso_ms
 from tickwise.plans.ema_log import ema_records, valid_ema_records
 from tickwise.sources.latency_logs import file_summaries, parse_lines, used_lines
-from tickwise.sources.tables import one_per_record, read_lines, read_table
+from tickwise.sources.tables import one_per_record, read_lines
 
 # Report layout of the per-file latency summary.
 REPORT_TITLE = "Log File Latency Averages:"

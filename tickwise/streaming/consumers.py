@@ -16,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.operators.decode import valid_ema
 from tickwise.plans.dashboard import advisory_feed, ema_feed
-from tickwise.plans.ema_log import latest_ema_table
 from tickwise.plans.latency import LOG_HEADER, LOGGER_COLUMNS, latency_log_rows, latency_quantile_buckets
 from tickwise.streaming.batches import BatchStore
 
