@@ -99,13 +99,20 @@ def live_symbol_counts(spark: SparkSession, base: str) -> DataFrame:
     return symbol_shares(counts, total)
 
 
-def tick_ema(spark: SparkSession, base: str, partitions: int | None = None) -> DataFrame:
+def tick_ema(spark: SparkSession, base: str, partitions: int | None = None,
+             segment_rows: int = 2_000_000) -> DataFrame:
     """Zero-seeded EMAs over every tick of each symbol (offline alphas), no windows.
 
     The whole history of a symbol counts however long it is; the fold is
-    segmented across range partitions and stays bit-exact.
+    segmented across range partitions and stays bit-exact.  Without an
+    explicit ``partitions`` the count is chosen so that a segment holds about
+    ``segment_rows`` ticks (and never below the shuffle partition setting).
     """
-    ticks = valid_tick_records(spark, base).filter(F.col("symbol").isNotNull())
+    records = tick_records(spark, base)
+    if partitions is None:
+        floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(floor, -(-records.count() // segment_rows))
+    ticks = decode_ticks(one_per_record(records)).filter(F.col("valid") & F.col("symbol").isNotNull())
     return segmented_ema(ticks, "symbol", ["record_ts", "log_shard", "log_offset"], "price",
                          OFFLINE_ALPHA_SHORT, OFFLINE_ALPHA_LONG,
                          carry=["log_shard", "log_offset", "symbol", "price"], partitions=partitions)
