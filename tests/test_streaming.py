@@ -20,3 +20,15 @@ def test_reexecuted_batch_is_published_once(spark, tmp_path):
     assert got == want
     attempts = os.listdir(tmp_path / "job" / "batches" / "ema" / "v=0")
     assert len([a for a in attempts if a.startswith("attempt=")]) == 2
+
+
+def test_stream_consumers_equal_batch(spark):
+    from tickwise.plans import ema_log
+    from tickwise.streaming import runs
+
+    base = data_dir("odd")
+    for streamed, batch in [(runs.run_symbol_catalog, ema_log.symbol_catalog),
+                            (runs.run_latest_ema, ema_log.latest_ema)]:
+        got = streamed(spark, base)
+        want = batch(spark, base)
+        assert sorted(map(repr, got.select(*want.columns).collect())) == sorted(map(repr, want.collect()))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.operators.decode import valid_ema
+from tickwise.operators.ranking import global_row_number
 from tickwise.plans.dashboard import advisory_feed, ema_feed
 from tickwise.plans.latency import LOG_HEADER, LOGGER_COLUMNS, latency_log_rows, latency_quantile_buckets
 from tickwise.streaming.batches import BatchStore
@@ -113,6 +114,23 @@ def start_symbol_counts(spark: SparkSession, tick_records: DataFrame, root: str,
     return _trigger(writer, available_now, processing_time).start(), table
 
 
+def start_symbol_catalog(spark: SparkSession, ema_records: DataFrame, root: str, available_now: bool = True,
+                         processing_time: str | None = None) -> tuple[StreamingQuery, VersionedTable]:
+    """Distinct symbols of the EMA stream with their first-seen time and rank, kept current."""
+    table = VersionedTable(spark, os.path.join(root, "symbol_catalog"),
+                           "symbol STRING, first_seen_ts TIMESTAMP, first_seen_rank INT")
+    firsts = (ema_records.filter(F.col("symbol_key").isNotNull())
+              .groupBy(F.col("symbol_key").alias("symbol")).agg(F.min("record_ts").alias("first_seen_ts")))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        ranked = global_row_number(batch, ["first_seen_ts", "symbol"], "first_seen_rank")
+        table.write(ranked.select("symbol", "first_seen_ts", "first_seen_rank"), batch_id)
+
+    writer = firsts.writeStream.outputMode("complete").foreachBatch(publish).option(
+        "checkpointLocation", os.path.join(root, "symbol_catalog_checkpoint"))
+    return _trigger(writer, available_now, processing_time).start(), table
+
+
 def start_latency_quantiles(spark: SparkSession, ema_records: DataFrame, root: str, available_now: bool = True,
                             processing_time: str | None = None) -> tuple[StreamingQuery, VersionedTable]:
     """Per 5-minute bucket of update time: record count and approximate p50/p99 calculation latency."""

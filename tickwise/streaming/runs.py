@@ -48,6 +48,12 @@ def run_symbol_counts(spark: SparkSession, base: str, root: str | None = None) -
     return table.read()
 
 
+def run_symbol_catalog(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    q, table = C.start_symbol_catalog(spark, _stream(spark, base, "ema_records"), _root(spark, "symbol-catalog", root))
+    q.awaitTermination()
+    return table.read()
+
+
 def run_latency_quantiles(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     q, table = C.start_latency_quantiles(spark, _stream(spark, base, "ema_records"),
                                          _root(spark, "latency-quantiles", root))
