@@ -98,3 +98,33 @@ def test_replay_offsets_match_brute_force(spark, rows, speed, static):
         delay = (60_000 // speed) if static else abs(t - prev) // speed
         state[f] = (t, offset + delay)
     assert got == want
+
+
+series_point = st.tuples(st.sampled_from(["s1", "s2"]), st.integers(0, 40),
+                         st.one_of(st.none(), st.floats(-50, 50, allow_nan=False), st.just(0.0)))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(points=st.lists(series_point, min_size=1, max_size=30))
+def test_dense_breakouts_match_brute_force(spark, points):
+    from tickwise.functions.ema_kernel import OFFLINE_ALPHA_LONG, OFFLINE_ALPHA_SHORT, reseeded_fold
+    from tickwise.operators.breakouts import breakout_series
+
+    last = {}
+    for key, minute, value in points:  # the last point of a minute wins, nulls included as "no value"
+        last[(key, minute * 60_000)] = value
+    df = spark.createDataFrame([(k, m, v) for (k, m), v in last.items()],
+                               "key string, minute_ms bigint, value double")
+    got = {(r.key, r.minute_ms): r for r in breakout_series(df, "key").collect()}
+    for key in {k for k, _ in last}:
+        mins = sorted(m for k, m in last if k == key)
+        grid = list(range(mins[0], mins[-1] + 60_000, 60_000))
+        vals = [last.get((key, m)) for m in grid]
+        short, long_ = reseeded_fold(vals, OFFLINE_ALPHA_SHORT, OFFLINE_ALPHA_LONG)
+        for i, m in enumerate(grid):
+            r = got[(key, m)]
+            assert r.value == vals[i] and r.ema_short == short[i] and r.ema_long == long_[i]
+            bull = i > 0 and short[i] > long_[i] and short[i - 1] <= long_[i - 1]
+            bear = i > 0 and short[i] < long_[i] and short[i - 1] >= long_[i - 1]
+            assert (r.bullish, r.bearish) == (bull, bear)
+        assert len([1 for (k, _) in got if k == key]) == len(grid)
