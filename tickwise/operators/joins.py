@@ -5,16 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.session import checkpoint_root
+
 # Rows a dimension side may have and still be broadcast to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def checked_side(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
+    """Materialise a join side and tell whether it may be broadcast.
+
+    The side is checkpointed (under ``spark.checkpoint.dir``) so counting it
+    and joining it do not compute it twice and a retried task sees the same
+    rows.  Returns the side, broadcast-hinted when it has at most
+    ``max_rows`` rows, and whether it was.
+    """
+    checkpoint_root(small.sparkSession)
+    small = small.checkpoint(eager=True)
+    fits = small.limit(max_rows + 1).count() <= max_rows
+    return (F.broadcast(small) if fits else small), fits
+
+
 def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``small`` wrapped in a broadcast hint if it has at most ``max_rows`` rows.
+    """``small`` broadcast-hinted if it has at most ``max_rows`` rows, else as is.
 
-    The count is one cheap job over the (small) side.  Beyond the limit the
-    side is returned as is and Spark plans a shuffle join, where AQE splits
-    skewed keys on the large side.
+    Beyond the limit Spark plans a shuffle join, where AQE splits skewed
+    keys on the large side.
     """
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
+    return checked_side(small, max_rows)[0]

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.arrow import float_column
-from tickwise.operators.joins import bounded_broadcast
+from tickwise.operators.joins import checked_side
 from tickwise.session import checkpoint_root
 
 _MAX = sys.float_info.max
@@ -189,13 +189,13 @@ def segmented_ema(rows: DataFrame, key: str, order: list[str], value: str, alpha
     seeds = seeds.select(F.col("key").alias("_key"), F.col("pid").alias("_pid"), "seed_short", "seed_long")
     out_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ranged.select(*carry).schema.fields)
     out_schema += ", ema_short double, ema_long double"
-    small = bounded_broadcast(seeds)
-    if small is not seeds:
+    side, fits = checked_side(seeds)
+    if fits:
         # Seeds fit in memory: join them map-side and fold each checkpointed
         # partition in place, in its stored order.
-        joined = ranged.join(small, ["_key", "_pid"]).sortWithinPartitions("_key", *order)
+        joined = ranged.join(side, ["_key", "_pid"]).sortWithinPartitions("_key", *order)
         return joined.mapInPandas(_fold_segments(alpha_short, alpha_long, carry), out_schema)
     # Too many segments to broadcast: fold each segment as its own group.
-    joined = ranged.join(seeds, ["_key", "_pid"])
+    joined = ranged.join(side, ["_key", "_pid"])
     return joined.groupBy("_key", "_pid").applyInPandas(
         _fold_group(alpha_short, alpha_long, carry, order), out_schema)

@@ -10,6 +10,7 @@ from tickwise.functions.timefmt import utc_midnight_ms
 from tickwise.operators.bars import MINUTE_MS, window_closes
 from tickwise.operators.ema import SIGNAL_COLUMNS, ema_signals
 from tickwise.operators.ranking import global_row_number
+from tickwise.session import checkpoint_root
 from tickwise.sources.day_files import (LAST_PRICE, SEC_TYPE, SYMBOL, TICK_FILE_COLUMNS, TRADING_DATE,
                                         classify_lines, kept_ticks, rejected_lines, scan_fields)
 from tickwise.sources.tables import read_lines
@@ -129,7 +130,9 @@ def symbol_distribution(lines: DataFrame) -> DataFrame:
     ids = (lines.filter((F.col("line_no") > 1) & (F.col("line") != ""))
            .select(first_field(F.col("line")).alias("id"))
            .filter(F.col("id") != ""))
-    counts = ids.groupBy("id").agg(F.count(F.lit(1)).alias("count")).persist()
+    # One row per ID: materialised once, so the total and the shares read the same counts.
+    checkpoint_root(lines.sparkSession)
+    counts = ids.groupBy("id").agg(F.count(F.lit(1)).alias("count")).checkpoint(eager=True)
     total = counts.agg(F.sum("count")).first()[0] or 0
     shares = counts.withColumn("percentage", F.col("count") / F.lit(total) * 100.0)
     return global_row_number(shares, [F.desc("count"), F.asc("id")], "rank").select("id", "count", "percentage", "rank")

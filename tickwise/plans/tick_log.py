@@ -11,6 +11,7 @@ from tickwise.functions.timefmt import utc_date
 from tickwise.operators.decode import decode_ticks
 from tickwise.operators.long_ema import segmented_ema
 from tickwise.plans.ticks import tick_records
+from tickwise.session import checkpoint_root
 from tickwise.sources.tables import one_per_record
 
 TICK_JSON_SCHEMA = "symbol STRING, secType STRING, lastPrice STRING, tradeTime BIGINT"
@@ -94,7 +95,8 @@ def symbol_shares(counts: DataFrame, total: int) -> DataFrame:
 
 def live_symbol_counts(spark: SparkSession, base: str) -> DataFrame:
     """Count and share of tick records per symbol over the whole log (the stream's final state)."""
-    counts = symbol_record_counts(tick_records(spark, base)).persist()
+    checkpoint_root(spark)
+    counts = symbol_record_counts(tick_records(spark, base)).checkpoint(eager=True)
     total = counts.agg(F.sum("records")).first()[0] or 0
     return symbol_shares(counts, total)
 
