@@ -10,6 +10,7 @@ from tickwise.functions.timefmt import utc_clock, utc_date
 from tickwise.operators.decode import valid_ema
 from tickwise.operators.joins import bounded_broadcast
 from tickwise.operators.signals import advisory
+from tickwise.session import checkpoint_root
 from tickwise.plans.ema_log import ema_records, latest_ema_table, valid_ema_records
 from tickwise.sources.tables import one_per_record, read_table
 
@@ -129,8 +130,11 @@ def advisory_reconciliation(spark: SparkSession, base: str, bucket_ms: int = 300
     tested (semi and anti joins), so no pairs are ever materialised.
     """
     ema = valid_ema_records(spark, base)
+    # Implied advisories are a small fraction of the EMA log; decode and derive them once for all three uses.
+    checkpoint_root(spark)
     expected = (ema.withColumn("advisory", advisory()).filter(F.col("advisory").isNotNull())
-                .select("log_shard", "log_offset", "symbol", "advisory", "window_start_ms", "window_end_ms"))
+                .select("log_shard", "log_offset", "symbol", "advisory", "window_start_ms", "window_end_ms")
+                .checkpoint(eager=True))
     observed = observed_advisories(spark, base).select(
         "log_shard", "log_offset", F.col("symbol_key").alias("symbol"), F.col("payload").alias("advisory"),
         epoch_ms(F.col("record_ts")).alias("t_ms"))
