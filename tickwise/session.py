@@ -36,18 +36,19 @@ def build_session(master: str = "local[*]", app_name: str = "tickwise",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared checkpoint folder of the session (``spark.checkpoint.dir``).
 
     On a cluster this must be a shared file system the executors can all
-    reach.  Only when the setting is absent (local runs, tests) a fresh
-    local folder is made and recorded in the session.
+    reach.  Only when nothing is configured (local runs, tests) a fresh local
+    folder is made and registered with the context.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="tickwise-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
+    if root:
+        return root
+    root = sc.getConf().get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="tickwise-ckpt-")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
