@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC clock for all epoch/ISO conversions,
@@ -20,10 +21,18 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "tickwise",
+def build_session(master: str | None = None, app_name: str = "tickwise",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session configured for tickwise jobs."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session configured for tickwise jobs.
+
+    ``master`` defaults to the one ``spark-submit`` or the defaults file
+    configured, and to ``local[*]`` only when none is.
+    """
+    if master is None and not SparkConf().contains("spark.master"):
+        master = "local[*]"
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:
