@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import sys
 
+from pyspark.sql import SparkSession
+
 from tickwise.plans import dashboard, day_files, ema_log, latency, resume, series, tick_log, ticks
 from tickwise.session import build_session
 
@@ -40,9 +42,11 @@ def main(argv: list[str]) -> int:
         return 2
     job, base, out, *params = argv
     kwargs = dict(p.split("=", 1) for p in params)
-    spark = build_session(app_name=f"tickwise-{job}")
+    existing = SparkSession.getActiveSession()
+    spark = existing or build_session(app_name=f"tickwise-{job}")
     find_job(job)(spark, base, **{k: _value(v) for k, v in kwargs.items()}).write.parquet(out)
-    spark.stop()
+    if existing is None:
+        spark.stop()
     return 0
 
 
