@@ -11,8 +11,8 @@ from tickwise.operators.bars import MINUTE_MS, window_closes
 from tickwise.operators.ema import SIGNAL_COLUMNS, ema_signals
 from tickwise.operators.ranking import global_row_number
 from tickwise.session import checkpoint_root
-from tickwise.sources.day_files import (LAST_PRICE, SEC_TYPE, SYMBOL, TICK_FILE_COLUMNS, TRADING_DATE,
-                                        classify_lines, kept_ticks, rejected_lines, scan_fields)
+from tickwise.sources.day_files import (TICK_FILE_COLUMNS, classify_lines, kept_ticks, rejected_lines,
+                                        scan_fields)
 from tickwise.sources.tables import read_lines
 
 # Replay clock: the first gap of a file is measured from 07:00:00.000.
@@ -107,10 +107,9 @@ def replay_tick_files(spark: SparkSession, base: str, speed: int = 1, static: bo
     """Keyed wire records of the kept lines with their replay offsets, as the feed publishes them."""
     ticks = kept_ticks(tick_lines(spark, base), keep_fields=True)
     timed = replay_schedule(ticks, speed, static, start_ms, block_size)
-    f = F.col("fields")
-    payload = F.concat_ws(",", F.get(f, SYMBOL), F.get(f, SEC_TYPE), F.get(f, LAST_PRICE),
-                          (F.lit(start_ms) + F.col("replay_offset_ms")).cast("string"),
-                          F.coalesce(F.get(f, TRADING_DATE), F.lit("")))
+    payload = F.concat_ws(",", F.coalesce(F.col("symbol"), F.lit("")), F.coalesce(F.col("sec_type"), F.lit("")),
+                          F.col("price_text"), (F.lit(start_ms) + F.col("replay_offset_ms")).cast("string"),
+                          F.coalesce(F.col("trading_date"), F.lit("")))
     return timed.select("file_name", "line_no", F.col("symbol").alias("symbol_key"), payload.alias("payload"),
                         "replay_offset_ms")
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.parse import (FLOAT_RE, float32_literal, float_literal, split_fields,
-                                      trading_time_ms)
+from tickwise.functions.parse import (FLOAT_RE, float32_literal, float_literal, raw_fields, split_fields,
+                                      trading_time_ms, unquote)
 
 # Positions (0-based) of the fields a trade line uses.
 SYMBOL, SEC_TYPE, LAST_PRICE, TRADING_TIME, TRADING_DATE = 0, 1, 21, 23, 26
@@ -30,28 +30,37 @@ def scan_fields(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Every line with its typed tick columns and ``reason`` (null when kept)."""
-    scanned = scan_fields(lines, keep)
-    f = F.col("fields")
-    price_text = F.trim(F.get(f, LAST_PRICE))
-    time_text = F.get(f, TRADING_TIME)
-    t_ms = trading_time_ms(time_text)
+    """Every line with its typed tick columns and ``reason`` (null when kept).
+
+    Only the field count and the five used fields are needed, so the line is
+    split once and just those fields are unquoted.
+    """
+    staged = lines.select("file_name", "line_no", raw_fields(F.col("line")).alias("_raw"), *keep)
+    field = {i: unquote(F.get("_raw", i)) for i in (SYMBOL, SEC_TYPE, LAST_PRICE, TRADING_TIME, TRADING_DATE)}
+    typed = staged.select("file_name", "line_no", F.size("_raw").alias("n_fields"),
+                          field[SYMBOL].alias("symbol"), field[SEC_TYPE].alias("sec_type"),
+                          field[LAST_PRICE].alias("price_text"), field[TRADING_TIME].alias("_time"),
+                          field[TRADING_DATE].alias("trading_date"), *keep)
+    price_text = F.trim(F.col("price_text"))
+    t_ms = trading_time_ms(F.col("_time"))
     f32 = float32_literal(price_text)
     reason = (F.when(F.col("n_fields") != FIELD_COUNT, F.lit("field_count"))
               .when(price_text == "", F.lit("price_missing"))
               .when(~price_text.rlike(FLOAT_RE) | f32.isNull(), F.lit("price_invalid"))
               .when(f32 == 0.0, F.lit("price_zero"))
               .when(t_ms.isNull(), F.lit("time_invalid")))
-    return scanned.select(
-        "file_name", "line_no", "fields",
-        F.get(f, SYMBOL).alias("symbol"), F.get(f, SEC_TYPE).alias("sec_type"),
+    return typed.select(
+        "file_name", "line_no", "symbol", "sec_type", "price_text",
         float_literal(price_text).alias("price"), t_ms.alias("trade_time_ms"),
-        F.get(f, TRADING_DATE).alias("trading_date"), reason.alias("reason"), *keep)
+        "trading_date", reason.alias("reason"), *keep)
 
 
 def kept_ticks(lines: DataFrame, keep_fields: bool = False) -> DataFrame:
-    """Valid trade lines as typed ticks; repeated lines stay separate rows."""
-    cols = TICK_FILE_COLUMNS + (["fields"] if keep_fields else [])
+    """Valid trade lines as typed ticks; repeated lines stay separate rows.
+
+    ``keep_fields`` also returns ``price_text``, the last-price field as written.
+    """
+    cols = TICK_FILE_COLUMNS + (["price_text"] if keep_fields else [])
     return classify_lines(lines).filter(F.col("reason").isNull()).select(*cols)
 
 
