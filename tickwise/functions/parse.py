@@ -65,18 +65,6 @@ def trading_time_ms(text: Column) -> Column:
     return F.when(text.rlike(TRADING_TIME_RE), ((h * 60 + m) * 60 + s) * 1000 + frac)
 
 
-def raw_fields(line: Column) -> Column:
-    """Fields of a line as written, quotes still on (see :func:`unquote`)."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_RE), 1)
-
-
-def unquote(field: Column) -> Column:
-    """Remove a field's enclosing quotes and unescape doubled quotes inside it."""
-    return F.when(field.startswith('"'),
-                  F.replace(F.regexp_extract(field, _QUOTED_BODY_RE, 1), F.lit('""'), F.lit('"'))
-                  ).otherwise(field)
-
-
 def split_fields(line: Column) -> Column:
     """Split a line at commas outside double quotes into ARRAY<STRING>.
 
