@@ -29,6 +29,7 @@ def _value(text: str):
 
 
 def find_job(name: str):
+    """The job function of that name in the plans modules."""
     for module in MODULES:
         fn = getattr(module, name, None)
         if callable(fn) and not name.startswith("_"):
@@ -37,6 +38,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str]) -> int:
+    """Run one job from command-line arguments; returns the exit status."""
     if len(argv) < 3:
         print(__doc__)
         return 2

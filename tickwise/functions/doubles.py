@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 
 def java_double_text(x: float) -> str:
+    """Shortest JVM-style text of one double (plain in [0.001, 10^7), else d.dddE<exp>)."""
     if x != x:
         return "NaN"
     if math.isinf(x):

@@ -96,6 +96,7 @@ def breakout_series(minutes: DataFrame, key: str, alpha_short: float = OFFLINE_A
 
 def breakouts(points: DataFrame, key: str, time_col: str, value_col: str,
               order_cols: tuple[str, ...]) -> DataFrame:
+    """Breakout analysis of raw points: last valid value per minute, dense grid, reseeded EMAs, flags."""
     return breakout_series(minute_last_values(points, key, time_col, value_col, order_cols), key)
 
 

@@ -84,4 +84,5 @@ def decode_ema(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def valid_ema(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decoded EMA updates whose seven fields parsed."""
     return decode_ema(records, keep).filter("valid")

@@ -24,10 +24,12 @@ def _numbers(*cols) -> Column:
 
 
 def bullish(prev_short="prev_short", prev_long="prev_long", short="ema_short", long="ema_long") -> Column:
+    """Short EMA crosses above long: prev_short <= prev_long and short > long, NaN never crossing."""
     return _numbers(prev_short, prev_long, short, long) & (_c(prev_short) <= _c(prev_long)) & (_c(short) > _c(long))
 
 
 def bearish(prev_short="prev_short", prev_long="prev_long", short="ema_short", long="ema_long") -> Column:
+    """Short EMA crosses below long: prev_short >= prev_long and short < long, NaN never crossing."""
     return _numbers(prev_short, prev_long, short, long) & (_c(prev_short) >= _c(prev_long)) & (_c(short) < _c(long))
 
 

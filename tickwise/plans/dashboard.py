@@ -16,6 +16,7 @@ from tickwise.sources.tables import one_per_record, read_table
 
 
 def advisory_records(spark: SparkSession, base: str) -> DataFrame:
+    """The advisory message-log landing."""
     return read_table(spark, base, "advisory_records")
 
 

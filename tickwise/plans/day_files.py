@@ -22,6 +22,7 @@ DEFAULT_BLOCK = 1 << 20
 
 
 def tick_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Raw day-file lines, spread over the cluster's parallelism for parsing."""
     return read_lines(spark, base, "tick_lines")
 
 
@@ -48,6 +49,7 @@ def write_ingested(spark: SparkSession, base: str, out_dir: str) -> tuple[str, s
 
 
 def quarantined_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected day-file lines with file, line number, reason and text."""
     return rejected_lines(tick_lines(spark, base))
 
 
@@ -139,6 +141,7 @@ def symbol_distribution(lines: DataFrame) -> DataFrame:
 
 
 def symbol_distribution_job(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per first-field ID over all day files, with share and rank."""
     return symbol_distribution(tick_lines(spark, base))
 
 

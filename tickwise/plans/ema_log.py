@@ -13,6 +13,7 @@ from tickwise.sources.tables import one_per_record, read_table
 
 
 def ema_records(spark: SparkSession, base: str) -> DataFrame:
+    """The EMA message-log landing."""
     return read_table(spark, base, "ema_records")
 
 
@@ -22,6 +23,7 @@ def decode_ema_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def valid_ema_records(spark: SparkSession, base: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """EMA records once each, decoded, valid only."""
     return valid_ema(one_per_record(ema_records(spark, base)), keep)
 
 

@@ -23,14 +23,17 @@ LOG_HEADER = ("calc_latency_ms,arrival_latency_ms,symbol,ema_short,prev_short,em
 
 
 def latency_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Latency log lines, spread over the cluster's parallelism for parsing."""
     return read_lines(spark, base, "latency_lines")
 
 
 def parse_latency_logs(spark: SparkSession, base: str) -> DataFrame:
+    """Every latency log line after line 1, classified and typed."""
     return parse_lines(latency_lines(spark, base))
 
 
 def latency_report(lines: DataFrame) -> DataFrame:
+    """Per-file latency averages from log lines (zeros for files with bad lines)."""
     s = file_summaries(lines)
     zero = F.lit(0.0)
     ok = (F.col("bad_rows") == 0) & (F.col("rows_used") > 0)
@@ -47,6 +50,7 @@ def latency_report_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_latency_report(report: DataFrame, path: str) -> str:
+    """Save the per-file report as headed CSV ordered by file name."""
     report.orderBy("file_name").write.option("header", True).csv(path)
     return path
 
@@ -154,6 +158,7 @@ def live_latency_quantiles(spark: SparkSession, base: str, bucket_minutes: int =
 
 
 def latency_quantile_buckets(ema: DataFrame, bucket_minutes: int = 5, accuracy: int = 10_000) -> DataFrame:
+    """Per bucket of update time: record count and approximate p50/p99 calculation latency."""
     size = bucket_minutes * 60_000
     calc = (F.col("updated_ms") - F.col("window_end_ms"))
     return (ema.select((F.col("updated_ms") - F.pmod("updated_ms", F.lit(size))).alias("bucket_start_ms"),

@@ -13,6 +13,7 @@ _SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
 def reference_sql() -> dict[str, str]:
+    """Reference SQL text by job name."""
     out = {}
     for name in sorted(os.listdir(_SQL_DIR)):
         if name.endswith(".sql"):

@@ -24,11 +24,13 @@ def snapshot_state(signals: DataFrame) -> DataFrame:
 
 
 def write_snapshot(state: DataFrame, path: str) -> str:
+    """Write the per-symbol EMA state as JSON records."""
     state.write.json(path)
     return path
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """Read an EMA state snapshot with its exact schema."""
     return spark.read.schema(SEED_SCHEMA).json(path)
 
 

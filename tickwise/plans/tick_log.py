@@ -18,6 +18,7 @@ TICK_JSON_SCHEMA = "symbol STRING, secType STRING, lastPrice STRING, tradeTime B
 
 
 def valid_tick_records(spark: SparkSession, base: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Tick records once each, decoded, valid only."""
     return decode_ticks(one_per_record(tick_records(spark, base)), keep).filter("valid")
 
 
@@ -90,6 +91,7 @@ def approx_top_symbols(spark: SparkSession, base: str, k: int = 10) -> DataFrame
 
 
 def symbol_shares(counts: DataFrame, total: int) -> DataFrame:
+    """Counts with their percentage of ``total``."""
     return counts.select("symbol", "records", (F.col("records") / F.lit(total) * 100.0).alias("percentage"))
 
 

@@ -17,6 +17,7 @@ GRACE_MS = 1_000
 
 
 def tick_records(spark: SparkSession, base: str) -> DataFrame:
+    """The tick message-log landing."""
     return read_table(spark, base, "tick_records")
 
 

@@ -17,6 +17,7 @@ LINE_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
 
 
 def table_path(base: str, name: str) -> str:
+    """Where a landed table lives under ``base``."""
     return os.path.join(base, f"{name}.parquet")
 
 

@@ -91,6 +91,7 @@ def start_latest_ema(spark: SparkSession, ema_records: DataFrame, root: str, ava
 
 
 def read_latest_ema(table: VersionedTable) -> DataFrame:
+    """The current per-symbol EMA table."""
     return table.read().drop("updated_key")
 
 
@@ -176,6 +177,7 @@ def start_latency_logger(spark: SparkSession, ema_records: DataFrame, root: str,
 
 
 def read_latency_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every committed latency row the logger wrote."""
     return BatchStore(spark, os.path.join(root, "latency_logger")).read_all("rows").select(*LOGGER_COLUMNS)
 
 
@@ -195,5 +197,6 @@ def start_dashboard_feed(spark: SparkSession, ema_records: DataFrame, advisory_r
 
 
 def read_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Every dashboard message delivered to the feed folder."""
     schema = "topic STRING, log_shard INT, log_offset BIGINT, symbol STRING, message STRING"
     return spark.read.schema(schema).json(os.path.join(root, "feed", "*"))

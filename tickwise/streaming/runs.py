@@ -37,24 +37,28 @@ def run_signal_job(spark: SparkSession, base: str, root: str | None = None, size
 
 
 def run_latest_ema(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Current EMA state per symbol, upserted micro-batch by micro-batch."""
     q, table = C.start_latest_ema(spark, _stream(spark, base, "ema_records"), _root(spark, "latest-ema", root))
     q.awaitTermination()
     return C.read_latest_ema(table)
 
 
 def run_symbol_counts(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Running record count and share per symbol over the tick stream."""
     q, table = C.start_symbol_counts(spark, _stream(spark, base, "tick_records"), _root(spark, "symbol-counts", root))
     q.awaitTermination()
     return table.read()
 
 
 def run_symbol_catalog(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Symbols of the EMA stream in first-seen order."""
     q, table = C.start_symbol_catalog(spark, _stream(spark, base, "ema_records"), _root(spark, "symbol-catalog", root))
     q.awaitTermination()
     return table.read()
 
 
 def run_latency_quantiles(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Approximate calculation-latency quantiles per 5 minutes of update time."""
     q, table = C.start_latency_quantiles(spark, _stream(spark, base, "ema_records"),
                                          _root(spark, "latency-quantiles", root))
     q.awaitTermination()
@@ -62,12 +66,14 @@ def run_latency_quantiles(spark: SparkSession, base: str, root: str | None = Non
 
 
 def run_latency_logger(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Latency rows the logger appends for the EMA stream."""
     r = _root(spark, "latency-logger", root)
     C.start_latency_logger(spark, _stream(spark, base, "ema_records"), r).awaitTermination()
     return C.read_latency_rows(spark, r)
 
 
 def run_dashboard_feed(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Dashboard messages of both result streams."""
     r = _root(spark, "dashboard-feed", root)
     for q in C.start_dashboard_feed(spark, _stream(spark, base, "ema_records"),
                                     _stream(spark, base, "advisory_records"), r):
