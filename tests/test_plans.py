@@ -26,7 +26,7 @@ def test_global_rank_gathers_only_partition_counts(spark, job):
     # The one single-partition step of a global rank is the prefix sum over one row per partition.
     plan = executed_plan(job(spark, data_dir("sf0.001")))
     assert plan.count("Exchange SinglePartition") <= 1
-    assert "rangepartitioning" in plan
+    assert "Scan ExistingRDD" in plan  # the range-partitioned rows, written once for ranks and counts alike
 
 
 def test_filters_reach_the_scan(spark):

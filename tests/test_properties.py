@@ -107,7 +107,8 @@ series_point = st.tuples(st.sampled_from(["s1", "s2"]), st.integers(0, 40),
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(points=st.lists(series_point, min_size=1, max_size=30))
 def test_dense_breakouts_match_brute_force(spark, points):
-    from tickwise.functions.ema_kernel import OFFLINE_ALPHA_LONG, OFFLINE_ALPHA_SHORT, reseeded_fold
+    from tests.folds import reseeded_fold
+    from tickwise.functions.ema_kernel import OFFLINE_ALPHA_LONG, OFFLINE_ALPHA_SHORT
     from tickwise.operators.breakouts import breakout_series
 
     last = {}

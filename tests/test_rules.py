@@ -4,9 +4,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tests.folds import reseeded_fold
 from tickwise.functions import parse as P
 from tickwise.functions.doubles import java_double_text
-from tickwise.functions.ema_kernel import OFFLINE_ALPHA_LONG, OFFLINE_ALPHA_SHORT, reseeded_fold
+from tickwise.functions.ema_kernel import OFFLINE_ALPHA_LONG, OFFLINE_ALPHA_SHORT
 from tickwise.operators.bars import window_closes
 from tickwise.operators.breakouts import breakouts
 from tickwise.operators.decode import decode_ema, decode_ticks

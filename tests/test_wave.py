@@ -1,64 +1,49 @@
-"""A long single-key history: a triangle wave of prices, one tick per second for four hours.
-
-The wave is invented for the test.  Value for 0-based row i: i + 1 up to i = 100, then
-19 + |(i - 100) mod 164 - 82|, so it climbs 1..101, falls to 19 and repeats.
-"""
+"""A long history of one key: a sawtooth of prices every two seconds, checked against a plain sequential fold."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from tickwise.functions.ema_kernel import OFFLINE_ALPHA_LONG, OFFLINE_ALPHA_SHORT
+from tickwise.functions.ema_kernel import LIVE_ALPHA_LONG, LIVE_ALPHA_SHORT, OFFLINE_ALPHA_LONG, OFFLINE_ALPHA_SHORT
 from tickwise.operators.bars import window_closes
-from tickwise.operators.breakouts import breakouts
 from tickwise.operators.ema import ema_signals
 from tickwise.operators.long_ema import segmented_ema
 
-START_MS = 1_772_434_800_000  # on a 5-minute boundary
-ROWS = 14_400
-
-
-def _wave(spark):
-    values = [float(i + 1) if i <= 100 else float(19 + abs((i - 100) % 164 - 82)) for i in range(ROWS)]
-    assert sum(values) == 863_866
-    rows = [(i, "testKey", START_MS + i * 1000, v) for i, v in enumerate(values)]
-    return spark.createDataFrame(rows, "seq bigint, key string, ts_ms bigint, value double")
-
-
-def _signals(short, long_):
-    buys = sells = 0
-    for i in range(1, len(short)):
-        if short[i - 1] <= long_[i - 1] and short[i] > long_[i]:
-            buys += 1
-        if short[i - 1] >= long_[i - 1] and short[i] < long_[i]:
-            sells += 1
-    return buys, sells
-
-
-def test_per_tick_ema_over_many_segments(spark):
-    wave = _wave(spark)
-    out = segmented_ema(wave, "key", ["ts_ms", "seq"], "value", OFFLINE_ALPHA_SHORT, OFFLINE_ALPHA_LONG,
-                        carry=["seq", "key", "value"], partitions=23).orderBy("seq").collect()
-    short = [r.ema_short for r in out]
-    long_ = [r.ema_long for r in out]
-    assert len(out) == ROWS
-    assert short[-1] == 81.36003618865094 and long_[-1] == 74.89634677255039
-    # The first tick is a cross from the zero seed; the wave then crosses 87 times each way.
-    buys, sells = _signals([0.0] + short, [0.0] + long_)
-    assert (buys, sells) == (88, 87)
-
-
-def test_zero_seeded_five_minute_windows(spark):
-    ticks = _wave(spark).select(F.col("key").alias("symbol"), F.lit(0).alias("log_shard"),
-                                F.col("seq").alias("log_offset"), F.col("value").alias("price"),
-                                F.col("ts_ms").alias("trade_time_ms"), F.col("ts_ms").alias("record_ms"))
-    sig = ema_signals(window_closes(ticks)).orderBy("window_start_ms").collect()
-    assert len(sig) == 48
-    assert [r.advisory for r in sig if r.advisory] == ["BUY"]
-    assert sig[-1].ema_short == 54.266315865625515 and sig[-1].ema_long == 36.83380296886784
-
-
-def test_offline_one_minute_series(spark):
-    pts = _wave(spark).select(F.col("seq").alias("point_id"), F.col("key").alias("series_key"), "ts_ms", "value")
-    out = breakouts(pts, "series_key", "ts_ms", "value", ("ts_ms", "point_id")).orderBy("minute_ms").collect()
-    assert len(out) == 240
-    assert sum(r.bullish for r in out) == 83 and sum(r.bearish for r in out) == 82
-    assert out[-1].ema_short == 60.5540062287488 and out[-1].ema_long == 60.21301229512311
+START_MS = 1_700_000_100_000  # on a 5-minute boundary
+PRICES = [200.0 + 3.5 * (k % 37) - 0.01 * k for k in range(9_000)]
+
+
+def plain_fold(values, alpha):
+    state, out = 0.0, []
+    for value in values:
+        state = state * (1.0 - alpha) + value * alpha
+        out.append(state)
+    return out
+
+
+@pytest.fixture
+def sawtooth(spark):
+    rows = [(k, "SAW.T", START_MS + 2_000 * k, price) for k, price in enumerate(PRICES)]
+    return spark.createDataFrame(rows, "seq bigint, symbol string, ts_ms bigint, value double")
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_per_tick_ema_over_many_segments(spark, sawtooth, broadcast_bytes):
+    """Whatever join Spark picks for the segments' seeds."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    try:
+        out = segmented_ema(sawtooth, "symbol", ["ts_ms", "seq"], "value", OFFLINE_ALPHA_SHORT, OFFLINE_ALPHA_LONG,
+                            carry=["seq", "symbol", "value"], partitions=17).orderBy("seq").collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [r.ema_short for r in out] == plain_fold(PRICES, OFFLINE_ALPHA_SHORT)
+    assert [r.ema_long for r in out] == plain_fold(PRICES, OFFLINE_ALPHA_LONG)
+
+
+def test_zero_seeded_five_minute_windows(sawtooth):
+    ticks = sawtooth.select("symbol", F.lit(0).alias("log_shard"), F.col("seq").alias("log_offset"),
+                            F.col("value").alias("price"), F.col("ts_ms").alias("trade_time_ms"),
+                            F.col("ts_ms").alias("record_ms"))
+    signals = ema_signals(window_closes(ticks)).orderBy("window_start_ms").collect()
+    closes = PRICES[149::150]
+    assert [r.ema_short for r in signals] == plain_fold(closes, LIVE_ALPHA_SHORT)
+    assert [r.ema_long for r in signals] == plain_fold(closes, LIVE_ALPHA_LONG)

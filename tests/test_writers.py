@@ -47,7 +47,7 @@ def test_latency_summary_report(spark, tmp_path):
     path = latency.write_latency_summary(lines, str(tmp_path / "report"))
     text = [r.value for r in spark.read.text(path).collect()]
     assert text[0] == latency.REPORT_TITLE and text[1] == "-" * 50 and text[3] == "-" * 50
-    assert text[2].startswith("Filename") and len(text) == 4 + lines.count()
+    assert text[2].startswith("File ") and len(text) == 4 + lines.count()
 
 
 def test_breakout_alert_report(spark, tmp_path):

@@ -8,54 +8,9 @@ that Spark has already grouped and sorted.
 
 from __future__ import annotations
 
-from itertools import accumulate
-
-import numpy as np
-
 # Smoothing factors of the live signal job: spans 38 and 100, a = 2 / (span + 1).
 LIVE_ALPHA_SHORT = 2.0 / 39.0
 LIVE_ALPHA_LONG = 2.0 / 101.0
 # Smoothing factors of the offline breakout analysis and per-tick EMA, as truncated decimals.
 OFFLINE_ALPHA_SHORT = 0.051282051
 OFFLINE_ALPHA_LONG = 0.01980198
-
-
-def fold(values, alpha: float, seed: float = 0.0) -> np.ndarray:
-    """EMA after each value, starting from ``seed``."""
-    keep = 1.0 - alpha
-    out = list(accumulate(values, lambda s, x: s * keep + x * alpha, initial=float(seed)))
-    return np.asarray(out[1:], dtype="float64")
-
-
-def fold_with_previous(values, alpha: float, seed: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
-    """EMA after each value and the EMA before it."""
-    keep = 1.0 - alpha
-    out = np.asarray(list(accumulate(values, lambda s, x: s * keep + x * alpha, initial=float(seed))),
-                     dtype="float64")
-    return out[1:], out[:-1]
-
-
-def reseeded_fold(values, alpha_short: float, alpha_long: float) -> tuple[np.ndarray, np.ndarray]:
-    """Offline breakout EMAs over a dense series with gaps.
-
-    A null (NaN-free missing) value sets both EMAs to 0.0.  A value seeds both
-    EMAs when it is the first row or the previous short EMA is 0.0;
-    otherwise each EMA is ``alpha * value + (1 - alpha) * previous``.
-    ``values`` holds None for missing rows.
-    """
-    n = len(values)
-    short = np.empty(n, dtype="float64")
-    long_ = np.empty(n, dtype="float64")
-    ks, kl = 1.0 - alpha_short, 1.0 - alpha_long
-    ps = pl = 0.0
-    for i, v in enumerate(values):
-        if v is None:
-            ps = pl = 0.0
-        elif i == 0 or ps == 0.0:
-            ps = pl = v
-        else:
-            ps = alpha_short * v + ks * ps
-            pl = alpha_long * v + kl * pl
-        short[i] = ps
-        long_[i] = pl
-    return short, long_

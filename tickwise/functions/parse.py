@@ -4,7 +4,7 @@ All checks are regular expressions followed by ``try_cast``, so they stay in
 the JVM and never raise under ANSI mode.  The grammars are deliberately
 narrower than Spark's own casts: Spark trims blanks, accepts ``inf``/``nan``
 in any case and reads ``1.5d``-style suffixes, none of which the wire formats
-allow.
+allow.  Patterns end in ``\\z``: in the JVM, ``$`` would also match before a last line break.
 """
 
 from __future__ import annotations
@@ -16,18 +16,18 @@ from pyspark.sql import functions as F
 DECIMAL_RE = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 # A floating-point literal as the JVM prints and parses it: a decimal number,
 # or NaN / Infinity spelled exactly so (sign allowed).
-FLOAT_RE = r"^[+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)$"
-DECIMAL_ONLY_RE = "^" + DECIMAL_RE + "$"
+FLOAT_RE = r"^[+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\z"
+DECIMAL_ONLY_RE = "^" + DECIMAL_RE + r"\z"
 FLOAT_BODY_RE = r"[+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
-INTEGER_RE = r"^[+-]?[0-9]+$"
+INTEGER_RE = r"^[+-]?[0-9]+\z"
 # Trading time H:mm:ss.f with hour 0-23, one to three fraction digits.
-TRADING_TIME_RE = r"^([01]?[0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\.([0-9]{1,3})$"
+TRADING_TIME_RE = r"^([01]?[0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\.([0-9]{1,3})\z"
 # One field of a comma-separated line: a quoted field runs to the next lone
 # quote (doubled quotes are escapes) or to the end of the line; an unquoted
 # field runs to the next comma.  Possessive quantifiers keep the JVM regex
 # engine from recursing on long fields.
 _FIELD_RE = r',("(?:[^"]++|"")*+"?|[^,]*+)'
-_QUOTED_BODY_RE = r'^"((?:[^"]++|"")*+)"?$'
+_QUOTED_BODY_RE = r'^"((?:[^"]++|"")*+)"?\z'
 
 
 def float_literal(text: Column, trim: bool = False) -> Column:

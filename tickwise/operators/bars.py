@@ -24,9 +24,9 @@ def window_start(ms: F.Column, size_ms: int) -> F.Column:
 
 def _winner(order_time: str, price: str, tie_cols: tuple[str, ...]) -> F.Column:
     # Greatest order_time wins; among equals the smallest tie columns win.
-    # A min over (-time, ties..., price) expresses both and works for
+    # A min over (NOT time, ties..., price), which unlike a minus sign can't overflow, expresses both and works for
     # string tie columns such as file names.
-    fields = [(-F.col(order_time)).alias("neg_t")]
+    fields = [F.bitwise_not(order_time).alias("neg_t")]
     fields += [F.col(c).alias(f"tie{i}") for i, c in enumerate(tie_cols)]
     fields.append(F.col(price).alias("price"))
     return F.min(F.struct(*fields))
@@ -50,7 +50,7 @@ def window_closes(ticks: DataFrame, size_ms: int = 5 * MINUTE_MS, time_col: str
         "symbol", "window_start_ms",
         (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"),
         F.col("w.price").alias("close_price"),
-        (-F.col("w.neg_t")).alias("close_trade_time_ms"),
+        F.bitwise_not("w.neg_t").alias("close_trade_time_ms"),
         "last_record_ms",
         F.col("w").alias("_winner"),
     )
@@ -70,7 +70,7 @@ def rollup_closes(closes: DataFrame, size_ms: int) -> DataFrame:
         "symbol", "window_start_ms",
         (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"),
         F.col("w.price").alias("close_price"),
-        (-F.col("w.neg_t")).alias("close_trade_time_ms"),
+        F.bitwise_not("w.neg_t").alias("close_trade_time_ms"),
         "last_record_ms",
         F.col("w").alias("_winner"),
     )

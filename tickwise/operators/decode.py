@@ -22,9 +22,9 @@ EMA_COLUMNS = ["log_shard", "log_offset", "symbol"] + EMA_VALUE_COLUMNS + ["vali
 _INT = r"[+-]?[0-9]+"
 # symbol,sec_type,price,trade_time_ms[,...] after trailing empty fields are dropped;
 # blanks may surround the price.
-TICK_PAYLOAD_RE = rf"^[^,]*,[^,]*, *{FLOAT_BODY_RE} *,{_INT}(,.*)?$"
+TICK_PAYLOAD_RE = rf"^[^,]*,[^,]*, *{FLOAT_BODY_RE} *,{_INT}(?s:,.*)?\z"
 # Exactly seven fields: four floating-point literals, then three integers.
-EMA_PAYLOAD_RE = rf"^{FLOAT_BODY_RE},{FLOAT_BODY_RE},{FLOAT_BODY_RE},{FLOAT_BODY_RE},{_INT},{_INT},{_INT}$"
+EMA_PAYLOAD_RE = rf"^{FLOAT_BODY_RE},{FLOAT_BODY_RE},{FLOAT_BODY_RE},{FLOAT_BODY_RE},{_INT},{_INT},{_INT}\z"
 
 
 def decode_ticks(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -35,7 +35,7 @@ def decode_ticks(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     allowed) and field 4 a 64-bit integer.  ``symbol`` is always the record
     key.  Extra columns named in ``keep`` are carried through.
     """
-    stripped = F.regexp_replace(F.col("payload"), ",+$", "")
+    stripped = F.regexp_replace(F.col("payload"), r",+\z", "")
     staged = records.select(
         "log_shard", "log_offset", "record_ts", F.col("symbol_key").alias("symbol"), *keep,
         F.coalesce(stripped.rlike(TICK_PAYLOAD_RE), F.lit(False)).alias("_shape"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.arrow import float_column
 from tickwise.functions.ema_kernel import LIVE_ALPHA_LONG, LIVE_ALPHA_SHORT
-from tickwise.operators.joins import bounded_broadcast
+from tickwise.operators.joins import small_side
 from tickwise.operators.signals import advisory
 
 SIGNAL_COLUMNS = ["symbol", "window_start_ms", "window_end_ms", "close_price", "ema_short",
@@ -65,7 +65,7 @@ def ema_signals(closes: DataFrame, seeds: DataFrame | None = None,
         seeded = slim.select("*", F.lit(0.0).alias("_seed_short"), F.lit(0.0).alias("_seed_long"))
     else:
         start = seeds.select("symbol", F.col("ema_short").alias("_seed_short"), F.col("ema_long").alias("_seed_long"))
-        seeded = slim.join(bounded_broadcast(start), "symbol", "left").select(
+        seeded = slim.join(small_side(start), "symbol", "left").select(
             "symbol", "window_start_ms", "window_end_ms", "close_price",
             F.coalesce("_seed_short", F.lit(0.0)).alias("_seed_short"),
             F.coalesce("_seed_long", F.lit(0.0)).alias("_seed_long"))

@@ -1,34 +1,18 @@
-"""Join helpers that only broadcast a side whose size has been checked."""
+"""Join sides that are computed once and leave the join's strategy to Spark."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickwise.session import checkpoint_root
+from tickwise.session import scratch_path
 
-# Rows a dimension side may have and still be broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
 
+def small_side(side: DataFrame) -> DataFrame:
+    """Write a join side to the checkpoint folder and read it back.
 
-def checked_side(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """Materialise a join side and tell whether it may be broadcast.
-
-    The side is checkpointed (under ``spark.checkpoint.dir``) so counting it
-    and joining it do not compute it twice and a retried task sees the same
-    rows.  Returns the side, broadcast-hinted when it has at most
-    ``max_rows`` rows, and whether it was.
-    """
-    checkpoint_root(small.sparkSession)
-    small = small.checkpoint(eager=True)
-    fits = small.limit(max_rows + 1).count() <= max_rows
-    return (F.broadcast(small) if fits else small), fits
-
-
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``small`` broadcast-hinted if it has at most ``max_rows`` rows, else as is.
-
-    Beyond the limit Spark plans a shuffle join, where AQE splits skewed
-    keys on the large side.
+    It is not computed again for a second use or a retried task, and its files tell Spark its size in bytes:
+    up to ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast, beyond that the join shuffles.
     """
-    return checked_side(small, max_rows)[0]
+    path = scratch_path(side.sparkSession, "join-side")
+    side.write.parquet(path)
+    return side.sparkSession.read.schema(side.schema).parquet(path)

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.arrow import float_column
-from tickwise.operators.joins import checked_side
+from tickwise.operators.joins import small_side
 from tickwise.session import checkpoint_root
 
 _MAX = sys.float_info.max
@@ -130,7 +130,7 @@ def _fold_segments(alpha_short: float, alpha_long: float, carry: list[str]):
         for pdf in batches:
             if pdf.empty:
                 continue
-            keys = pdf["_key"].to_numpy()
+            keys = list(zip(pdf["_key"], pdf["_pid"]))
             vals = pdf["_x"].to_numpy(dtype="float64").tolist()
             seeds_s = pdf["seed_short"].to_numpy(dtype="float64")
             seeds_l = pdf["seed_long"].to_numpy(dtype="float64")
@@ -155,15 +155,6 @@ def _fold_segments(alpha_short: float, alpha_long: float, carry: list[str]):
     return fold
 
 
-def _fold_group(alpha_short: float, alpha_long: float, carry: list[str], order: list[str]):
-    fold = _fold_segments(alpha_short, alpha_long, carry)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return next(fold(iter([pdf.sort_values(order, kind="stable")])), pdf[carry].assign(
-            ema_short=np.empty(0), ema_long=np.empty(0)))
-    return run
-
-
 def segmented_ema(rows: DataFrame, key: str, order: list[str], value: str, alpha_short: float,
                   alpha_long: float, carry: list[str], partitions: int | None = None,
                   seed_short: float = 0.0, seed_long: float = 0.0) -> DataFrame:
@@ -189,13 +180,6 @@ def segmented_ema(rows: DataFrame, key: str, order: list[str], value: str, alpha
     seeds = seeds.select(F.col("key").alias("_key"), F.col("pid").alias("_pid"), "seed_short", "seed_long")
     out_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ranged.select(*carry).schema.fields)
     out_schema += ", ema_short double, ema_long double"
-    side, fits = checked_side(seeds)
-    if fits:
-        # Seeds fit in memory: join them map-side and fold each checkpointed
-        # partition in place, in its stored order.
-        joined = ranged.join(side, ["_key", "_pid"]).sortWithinPartitions("_key", *order)
-        return joined.mapInPandas(_fold_segments(alpha_short, alpha_long, carry), out_schema)
-    # Too many segments to broadcast: fold each segment as its own group.
-    joined = ranged.join(side, ["_key", "_pid"])
-    return joined.groupBy("_key", "_pid").applyInPandas(
-        _fold_group(alpha_short, alpha_long, carry, order), out_schema)
+    # However Spark joins the seeds, a segment's rows end up together and in order, and start from its own seed.
+    joined = ranged.join(small_side(seeds), ["_key", "_pid"]).sortWithinPartitions("_key", "_pid", *order)
+    return joined.mapInPandas(_fold_segments(alpha_short, alpha_long, carry), out_schema)

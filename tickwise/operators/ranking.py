@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.session import checkpoint_root
+
 
 def global_row_number(df: DataFrame, order: list[Column | str], name: str = "rank",
                       partitions: int | None = None) -> DataFrame:
@@ -25,6 +27,9 @@ def global_row_number(df: DataFrame, order: list[Column | str], name: str = "ran
     ranged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_idx", F.monotonically_increasing_id()))
+    # Both uses below must see the same partitions, so the partitioned rows are written once.
+    checkpoint_root(df.sparkSession)
+    ranged = ranged.checkpoint()
     local = ranged.withColumn("_idx", F.col("_idx") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: its size is bounded by the partition count.

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.parse import DECIMAL_ONLY_RE, epoch_ms, long_integer
 from tickwise.functions.timefmt import utc_clock, utc_date
 from tickwise.operators.decode import valid_ema
-from tickwise.operators.joins import bounded_broadcast
+from tickwise.operators.joins import small_side
 from tickwise.operators.signals import advisory
 from tickwise.session import checkpoint_root
 from tickwise.plans.ema_log import ema_records, latest_ema_table, valid_ema_records
@@ -36,7 +36,7 @@ def watched_symbols(spark: SparkSession, base: str) -> DataFrame:
 
 def chart_series(spark: SparkSession, base: str) -> DataFrame:
     """EMA38 and EMA100 points of each watched symbol, per viewer."""
-    watched = bounded_broadcast(watched_symbols(spark, base))
+    watched = small_side(watched_symbols(spark, base))
     ema = valid_ema_records(spark, base)
     joined = ema.join(watched, "symbol")
     series = F.explode(F.array(
@@ -50,7 +50,7 @@ def chart_series(spark: SparkSession, base: str) -> DataFrame:
 
 def watchlist_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Advisories of the symbols each viewer watches, with the advisory's time."""
-    watched = bounded_broadcast(watched_symbols(spark, base))
+    watched = small_side(watched_symbols(spark, base))
     adv = observed_advisories(spark, base)
     joined = adv.join(watched, adv["symbol_key"] == watched["symbol"])
     return joined.select("viewer", watched["symbol"], F.col("payload").alias("advisory"),
@@ -120,44 +120,31 @@ def dashboard_feed_job(spark: SparkSession, base: str) -> DataFrame:
     return ema_feed(ema).unionByName(advisory_feed(observed_advisories(spark, base)))
 
 
-def advisory_reconciliation(spark: SparkSession, base: str, bucket_ms: int = 300_000) -> DataFrame:
+def advisory_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Match published advisories with those the EMA updates imply.
 
     An expected advisory (from an EMA update) is matched by an observed
     record of the same symbol and advisory whose time falls in the update's
-    window.  The time condition is a range, so both sides are bucketed on
-    time and equi-joined on (symbol, advisory, bucket): an expected row is
-    repeated once per bucket its window touches, and only existence is
-    tested (semi and anti joins), so no pairs are ever materialised.
+    window.  Both sides are put in one order of time: an expected row looks
+    ahead to the first observed time from its window's start on, an observed
+    row back to the latest end of the windows begun by then.  No pairs arise,
+    however long a window is.
     """
-    ema = valid_ema_records(spark, base)
-    # Implied advisories are a small fraction of the EMA log; decode and derive them once for all three uses.
-    checkpoint_root(spark)
-    expected = (ema.withColumn("advisory", advisory()).filter(F.col("advisory").isNotNull())
-                .select("log_shard", "log_offset", "symbol", "advisory", "window_start_ms", "window_end_ms")
-                .checkpoint(eager=True))
-    observed = observed_advisories(spark, base).select(
-        "log_shard", "log_offset", F.col("symbol_key").alias("symbol"), F.col("payload").alias("advisory"),
-        epoch_ms(F.col("record_ts")).alias("t_ms"))
-
-    exp_b = expected.withColumn("bucket", F.explode(F.sequence(
-        F.floor(F.col("window_start_ms") / bucket_ms),
-        F.greatest(F.floor((F.col("window_end_ms") - 1) / bucket_ms), F.floor(F.col("window_start_ms") / bucket_ms)))))
-    obs_b = observed.withColumn("bucket", F.floor(F.col("t_ms") / bucket_ms))
-
-    e, o = exp_b.alias("e"), obs_b.alias("o")
-    cond = ((F.col("e.symbol") == F.col("o.symbol")) & (F.col("e.advisory") == F.col("o.advisory"))
-            & (F.col("e.bucket") == F.col("o.bucket"))
-            & (F.col("o.t_ms") >= F.col("e.window_start_ms")) & (F.col("o.t_ms") < F.col("e.window_end_ms")))
-    matched = e.join(o, cond, "left_semi").select("e.log_shard", "e.log_offset").distinct()
-    unexpected = o.join(e, cond, "left_anti").select("o.log_shard", "o.log_offset", "o.symbol", "o.advisory")
-    # An observed record sits in one bucket, so the anti join yields it at most once.
-
-    exp_out = (expected.join(matched.withColumn("hit", F.lit(True)), ["log_shard", "log_offset"], "left")
-               .select(F.lit("ema").alias("source"), "log_shard", "log_offset", "symbol", "advisory",
-                       "window_end_ms",
-                       F.when(F.col("hit"), F.lit("matched")).otherwise(F.lit("missing")).alias("status")))
-    unexp_out = unexpected.select(F.lit("advisory").alias("source"), "log_shard", "log_offset", "symbol",
-                                  "advisory", F.lit(None).cast("bigint").alias("window_end_ms"),
-                                  F.lit("unexpected").alias("status"))
-    return exp_out.unionByName(unexp_out)
+    expected = valid_ema_records(spark, base).withColumn("advisory", advisory()).filter(F.col("advisory").isNotNull())
+    observed = observed_advisories(spark, base)
+    no_time = F.lit(None).cast("bigint")
+    both = expected.select(
+        F.lit("ema").alias("source"), "log_shard", "log_offset", "symbol", "advisory", "window_end_ms",
+        F.col("window_start_ms").alias("at"), no_time.alias("seen_ms")).unionByName(observed.select(
+            F.lit("advisory").alias("source"), "log_shard", "log_offset", F.col("symbol_key").alias("symbol"),
+            F.col("payload").alias("advisory"), no_time.alias("window_end_ms"),
+            epoch_ms(F.col("record_ts")).alias("at"), epoch_ms(F.col("record_ts")).alias("seen_ms")))
+    # At equal times windows come first, as they hold their start.
+    in_time = Window.partitionBy("symbol", "advisory").orderBy("at", F.desc("source"))
+    next_seen = F.min("seen_ms").over(in_time.rowsBetween(0, Window.unboundedFollowing))
+    last_end = F.max("window_end_ms").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
+    known = F.col("symbol").isNotNull()
+    status = F.when(F.col("source") == "ema", F.when(known & (next_seen < F.col("window_end_ms")), "matched").otherwise(
+        "missing")).when(~known | last_end.isNull() | (last_end <= F.col("at")), "unexpected")
+    return both.withColumn("status", status).filter(F.col("status").isNotNull()).select(
+        "source", "log_shard", "log_offset", "symbol", "advisory", "window_end_ms", "status")

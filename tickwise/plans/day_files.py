@@ -108,11 +108,14 @@ def replay_tick_files(spark: SparkSession, base: str, speed: int = 1, static: bo
                       start_ms: int = 0, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Keyed wire records of the kept lines with their replay offsets, as the feed publishes them."""
     ticks = kept_ticks(tick_lines(spark, base), keep_fields=True)
+    # Only the fields of the payload travel through the schedule's shuffles.
+    sent = sorted((SYMBOL, SEC_TYPE, LAST_PRICE, TRADING_DATE))
+    ticks = ticks.withColumn("fields", F.filter("fields", lambda _, at: at.isin(*sent)))
     timed = replay_schedule(ticks, speed, static, start_ms, block_size)
-    f = F.col("fields")
-    payload = F.concat_ws(",", F.get(f, SYMBOL), F.get(f, SEC_TYPE), F.get(f, LAST_PRICE),
+    symbol, sec_type, price, date = (F.get("fields", sent.index(k)) for k in (SYMBOL, SEC_TYPE, LAST_PRICE, TRADING_DATE))
+    payload = F.concat_ws(",", symbol, sec_type, price,
                           (F.lit(start_ms) + F.col("replay_offset_ms")).cast("string"),
-                          F.coalesce(F.get(f, TRADING_DATE), F.lit("")))
+                          F.coalesce(date, F.lit("")))
     return timed.select("file_name", "line_no", F.col("symbol").alias("symbol_key"), payload.alias("payload"),
                         "replay_offset_ms")
 

@@ -91,9 +91,10 @@ def ema_continuity_audit(spark: SparkSession, base: str) -> DataFrame:
     """Updates that do not continue the symbol's prior update, and where the state turns NaN.
 
     A symbol has one update per window, so its ordered history is bounded by
-    the covered time span, not by tick volume.
+    the covered time span, not by tick volume.  Records without a key form one
+    history of their own.
     """
-    ema = valid_ema_records(spark, base).filter(F.col("symbol").isNotNull())
+    ema = valid_ema_records(spark, base)
     w = Window.partitionBy("symbol").orderBy("window_start_ms", "log_shard", "log_offset")
     prior_s = F.lag("ema_short", 1, 0.0).over(w)
     prior_l = F.lag("ema_long", 1, 0.0).over(w)

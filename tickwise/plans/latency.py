@@ -14,9 +14,9 @@ from tickwise.sources.latency_logs import file_summaries, parse_lines, used_line
 from tickwise.sources.tables import one_per_record, read_lines
 
 # Report layout of the per-file latency summary.
-REPORT_TITLE = "Log File Latency Averages:"
+REPORT_TITLE = "Mean latency per log file, in milliseconds"
 REPORT_RULE = "-" * 50
-REPORT_HEADER = ("Filename", "EMA Latency Avg", "Arrival Latency Avg")
+REPORT_HEADER = ("File", "Calculation", "Arrival")
 # Header of the latency logs this library writes: all eleven fields named.
 LOG_HEADER = ("calc_latency_ms,arrival_latency_ms,symbol,ema_short,prev_short,ema_long,prev_long,"
               "updated_ms,window_start_ms,window_end_ms,updated_iso")
@@ -88,10 +88,6 @@ def latency_percentiles(spark: SparkSession, base: str, accuracy: int = 10_000)
         F.percentile_approx("arrival", 0.99, accuracy).alias("arrival_p99"))
 
 
-def _two_decimals(x: float) -> str:
-    return f"{x:.2f}"
-
-
 @F.pandas_udf(T.StringType())
 def _summary_line(name: pd.Series, calc: pd.Series, arrival: pd.Series) -> pd.Series:
     # Python's formatting rounds the exact binary value half-to-even, as the report requires.

@@ -72,7 +72,8 @@ def approx_distinct_symbols(spark: SparkSession, base: str, rsd: float = 0.005)
 
 def symbol_record_counts(records: DataFrame) -> DataFrame:
     """Records per non-null key, each record once."""
-    keyed = one_per_record(records.filter(F.col("symbol_key").isNotNull()))
+    keyed = one_per_record(records.filter(F.col("symbol_key").isNotNull()).select(
+        "log_shard", "log_offset", "symbol_key"))
     return keyed.groupBy(F.col("symbol_key").alias("symbol")).agg(F.count(F.lit(1)).alias("records"))
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tickwise.sources.latency_logs import speed_of
 from tickwise.sources.text_files import land_text_files
 
-SERIES_COLUMNS = ["Key", "Value", "Timestamp", "ShortEMA", "LongEMA"]
 
 
 def read_series_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.parse import FLOAT_RE, decimal_number, float_literal, long_integer
-from tickwise.operators.joins import bounded_broadcast
+from tickwise.operators.joins import small_side
 
 LATENCY_FIELDS = ["calc_latency_ms", "arrival_latency_ms", "symbol", "ema_short", "prev_short", "ema_long",
                   "prev_long", "updated_ms", "window_start_ms", "window_end_ms", "updated_iso"]
@@ -26,7 +26,7 @@ def speed_of(file_name: F.Column) -> F.Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Classify every line after line 1 as data, header (repeated), blank or bad, with typed fields."""
-    headers = bounded_broadcast(lines.filter(F.col("line_no") == 1)
+    headers = small_side(lines.filter(F.col("line_no") == 1)
                                 .select("file_name", F.col("line").alias("_header")))
     body = lines.filter(F.col("line_no") > 1).join(headers, "file_name", "left")
     parts = F.split(F.col("line"), ",", -1)
@@ -50,29 +50,24 @@ def file_summaries(lines: DataFrame) -> DataFrame:
     """Per file: data-line count, bad lines, sums over used lines.
 
     Every line after line 1 is a data line; it is bad unless its first two
-    fields read as decimal numbers.  The first data line is a warm-up and is
-    taken back out of the sums.  One partial + final aggregate over all
-    lines (line 1 included, so header-only files still get a row): a very
-    large file is combined map-side rather than ordered in one task.
+    fields read as decimal numbers.  The first data line is a warm-up and
+    never enters the sums.  A very large file is combined map-side rather
+    than ordered in one task; header-only files still get a row.
     """
     parts = F.split(F.col("line"), ",", -1)
-    calc, arrival = decimal_number(F.get(parts, 0)), decimal_number(F.get(parts, 1))
     typed = lines.select("file_name", "line_no", (F.col("line_no") > 1).alias("is_data"),
-                         calc.alias("calc"), arrival.alias("arrival"))
+                         decimal_number(F.get(parts, 0)).alias("calc"), decimal_number(F.get(parts, 1)).alias("arrival"))
+    warm = lines.groupBy("file_name").agg(F.min(F.when(F.col("line_no") > 1, F.col("line_no"))).alias("warm_line"))
+    typed = typed.join(small_side(warm), "file_name")
     good = F.col("is_data") & F.col("calc").isNotNull() & F.col("arrival").isNotNull()
-    warm = F.min_by(F.struct("calc", "arrival"), F.when(F.col("is_data"), F.col("line_no")))
+    used = good & (F.col("line_no") > F.col("warm_line"))
     summary = typed.groupBy("file_name").agg(
-        F.count_if("is_data").alias("data_lines"),
-        F.count_if(F.col("is_data") & ~good).alias("bad_rows"),
-        F.sum(F.when(good, F.col("calc"))).alias("calc_sum_all"),
-        F.sum(F.when(good, F.col("arrival"))).alias("arrival_sum_all"),
-        warm.alias("warm"))
-    rows_used = F.greatest(F.col("data_lines") - 1, F.lit(0))
+        F.count_if("is_data").alias("data_lines"), F.count_if(F.col("is_data") & ~good).alias("bad_rows"),
+        F.coalesce(F.sum(F.when(used, F.col("calc"))), F.lit(0.0)).alias("calc_sum"),
+        F.coalesce(F.sum(F.when(used, F.col("arrival"))), F.lit(0.0)).alias("arrival_sum"))
     return summary.select(
         "file_name", speed_of(F.col("file_name")).alias("speed"),
-        rows_used.alias("rows_used"), F.col("bad_rows"),
-        (F.col("calc_sum_all") - F.col("warm.calc")).alias("calc_sum"),
-        (F.col("arrival_sum_all") - F.col("warm.arrival")).alias("arrival_sum"))
+        F.greatest(F.col("data_lines") - 1, F.lit(0)).alias("rows_used"), "bad_rows", "calc_sum", "arrival_sum")
 
 
 def used_lines(lines: DataFrame) -> DataFrame:
@@ -84,5 +79,5 @@ def used_lines(lines: DataFrame) -> DataFrame:
     good = F.col("calc").isNotNull() & F.col("arrival").isNotNull()
     per_file = data.groupBy("file_name").agg(F.min("line_no").alias("_warm_line"),
                                              F.count_if(~good).alias("_bad"))
-    clean = bounded_broadcast(per_file.filter(F.col("_bad") == 0).select("file_name", "_warm_line"))
+    clean = small_side(per_file.filter(F.col("_bad") == 0).select("file_name", "_warm_line"))
     return data.join(clean, "file_name").filter(F.col("line_no") > F.col("_warm_line")).drop("_warm_line")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.operators.joins import bounded_broadcast
+from tickwise.operators.joins import small_side
 
 
 def land_text_files(spark: SparkSession, paths: str | list[str], root: str | None = None) -> DataFrame:
@@ -29,7 +29,7 @@ def land_text_files(spark: SparkSession, paths: str | list[str], root: str | Non
     before = Window.partitionBy("path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("path", "_split", "_first_id",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    lines = scan.join(bounded_broadcast(offsets), ["path", "_split"])
+    lines = scan.join(small_side(offsets), ["path", "_split"])
     line_no = F.col("_offset") + (F.col("_id") - F.col("_first_id")) + 1
     name = F.col("path")
     if root is not None:

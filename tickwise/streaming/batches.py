@@ -14,6 +14,7 @@ import os
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,8 +36,9 @@ class BatchStore:
     def folder(self, table: str, version: int, attempt: str) -> str:
         return os.path.join(self.root, table, f"v={version}", f"attempt={attempt}")
 
-    def write(self, df: DataFrame, table: str, version: int, attempt: str, fmt: str = "parquet") -> None:
-        df.write.format(fmt).save(self.folder(table, version, attempt))
+    def write(self, df: DataFrame, table: str, version: int, attempt: str, fmt: str = "parquet",
+              **options) -> None:
+        df.write.format(fmt).options(**options).save(self.folder(table, version, attempt))
 
     def commit(self, version: int, attempt: str) -> None:
         self.spark.createDataFrame([(version, attempt, time.time_ns())], _COMMITS).write.mode("append").parquet(
@@ -46,7 +48,9 @@ class BatchStore:
         """The newest committed attempt of every version."""
         try:
             log = self.spark.read.schema(_COMMITS).parquet(self.commit_path)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise  # an unreadable log must not pass for an empty one
             return self.spark.createDataFrame([], _COMMITS)
         newest = Window.partitionBy("version").orderBy(F.desc("committed_ns"))
         return log.withColumn("_r", F.row_number().over(newest)).filter("_r = 1").drop("_r")

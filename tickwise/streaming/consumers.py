@@ -2,8 +2,7 @@
 
 Each reads a landed log as a stream from its earliest offset, collapses
 landing copies of a record (a copy can arrive in a later micro-batch, so
-de-duplication is stateful, bounded by a watermark on record time), and
-keeps a result table current.  All resume from their checkpoint.
+de-duplication is stateful), and keeps a result table current.  All resume from their checkpoint.
 """
 
 from __future__ import annotations
@@ -20,14 +19,18 @@ from tickwise.plans.dashboard import advisory_feed, ema_feed
 from tickwise.plans.latency import LOG_HEADER, LOGGER_COLUMNS, latency_log_rows, latency_quantile_buckets
 from tickwise.streaming.batches import BatchStore
 
-# How long a landing copy of a record may trail the original.
-DEFAULT_COPY_DELAY = "1 day"
 
+def one_per_record_stream(records: DataFrame, copy_delay: str | None = None) -> DataFrame:
+    """Streaming de-duplication of (log_shard, log_offset); copies are identical rows.
 
-def one_per_record_stream(records: DataFrame, delay: str = DEFAULT_COPY_DELAY) -> DataFrame:
-    """Streaming de-duplication of (log_shard, log_offset); copies are identical rows."""
-    return (records.withWatermark("record_ts", delay)
-            .dropDuplicates(["log_shard", "log_offset", "record_ts"]))
+    By default every record ever seen is remembered, so none is lost however
+    late it comes; use the RocksDB state store for long logs.  With
+    ``copy_delay`` (say ``"1 day"``) memory is bounded, but a record that much
+    older than the newest one is dropped.
+    """
+    if copy_delay is None:
+        return records.dropDuplicates(["log_shard", "log_offset"])
+    return records.withWatermark("record_ts", copy_delay).dropDuplicates(["log_shard", "log_offset", "record_ts"])
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -151,7 +154,7 @@ def start_latency_logger(spark: SparkSession, ema_records: DataFrame, root: str,
                          processing_time: str | None = None) -> StreamingQuery:
     """Append latency log lines (under an 11-name header) and set malformed records apart.
 
-    Every micro-batch writes its own log part, typed rows and rejects into a
+    Every micro-batch writes its own log parts (each with the header), typed rows and rejects into a
     new attempt folder and commits them together, so a restarted job
     continues after the last logged batch and a re-run batch is read once.
     """
@@ -162,10 +165,11 @@ def start_latency_logger(spark: SparkSession, ema_records: DataFrame, root: str,
         rows = latency_log_rows(batch).persist()
         good = rows.filter("ok")
         store.write(good.select(*LOGGER_COLUMNS), "rows", batch_id, attempt)
-        header = spark.createDataFrame([(0, 0, 0, LOG_HEADER)], "o INT, s INT, f BIGINT, line STRING")
-        body = good.select(F.lit(1).alias("o"), F.col("log_shard").alias("s"), F.col("log_offset").alias("f"), "line")
-        store.write(header.unionByName(body).orderBy("o", "s", "f").select("line").coalesce(1), "log", batch_id,
-                    attempt, fmt="text")
+        names = LOG_HEADER.split(",")
+        values = [F.col("calc_latency_ms"), F.col("arrival_latency_ms"), F.col("symbol"),
+                  *(F.get(F.split("payload", ","), k) for k in range(7)), F.col("updated_iso")]
+        store.write(good.select(*(value.alias(name) for name, value in zip(names, values))), "log", batch_id,
+                    attempt, fmt="csv", header=True)
         store.write(rows.filter(~F.col("ok")).select("log_shard", "log_offset", "symbol", "payload", "received_ts"),
                     "rejects", batch_id, attempt)
         store.commit(batch_id, attempt)
@@ -199,4 +203,6 @@ def start_dashboard_feed(spark: SparkSession, ema_records: DataFrame, advisory_r
 def read_feed(spark: SparkSession, root: str) -> DataFrame:
     """Every dashboard message delivered to the feed folder."""
     schema = "topic STRING, log_shard INT, log_offset BIGINT, symbol STRING, message STRING"
-    return spark.read.schema(schema).json(os.path.join(root, "feed", "*"))
+    # One folder at a time, so that each sink's own log says which files count.
+    ema, advisory = (spark.read.schema(schema).json(os.path.join(root, "feed", name)) for name in ("ema", "advisory"))
+    return ema.unionByName(advisory)

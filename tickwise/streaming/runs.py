@@ -30,7 +30,7 @@ def run_signal_job(spark: SparkSession, base: str, root: str | None = None, size
                    grace_ms: int = 1_000, flush: bool = True) -> DataFrame:
     """Run the live signal job over the tick log and return every EMA update it published."""
     job = SignalStreamJob(spark, _root(spark, "signal-job", root), size_minutes, grace_ms)
-    job.start(_stream(spark, base, "tick_records", 1)).awaitTermination()
+    job.start(_stream(spark, base, "tick_records")).awaitTermination()
     if flush:
         job.flush()
     return job.published()

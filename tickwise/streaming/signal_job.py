@@ -13,6 +13,7 @@ the latest committed state before its own id; a batch executed again after a
 failure or a restart writes a new attempt, and readers take the newest
 committed one, so every window is published once.  When the input is
 known complete, :meth:`SignalStreamJob.flush` closes the remaining windows.
+Within a batch records count in offset order, whatever files they come from.
 """
 
 from __future__ import annotations
@@ -48,12 +49,13 @@ class SignalStreamJob:
         self.ema_stream, self.advisory_stream = ema_stream, advisory_stream
         self.wire_stream = f"{ema_stream}_wire"
         self.store = BatchStore(spark, os.path.join(root, "batches"))
+        self.flushed = BatchStore(spark, os.path.join(root, "flushed"))
         self.checkpoint = os.path.join(root, "checkpoint")
 
     # -- one step -------------------------------------------------------
     def _step(self, batch: DataFrame, batch_id: int, flush: bool = False) -> None:
         store = self.store
-        prev = store.latest(before=batch_id)
+        prev = store.latest(before=batch_id + 1 if flush else batch_id)
         attempt = store.new_attempt()
         shards = store.read("shards", _SHARDS, prev)
         open_w = store.read("open", _OPEN, prev)
@@ -70,7 +72,7 @@ class SignalStreamJob:
         new_shards = (shards.join(batch_shards, "log_shard", "full")
                       .select("log_shard", F.greatest("stream_time_ms", "_b").alias("stream_time_ms"))).persist()
 
-        win = F.min(F.struct((-F.col("trade_time_ms")).alias("neg_t"), F.col("log_shard").alias("tie0"),
+        win = F.min(F.struct(F.bitwise_not("trade_time_ms").alias("neg_t"), F.col("log_shard").alias("tie0"),
                              F.col("log_offset").alias("tie1"), F.col("price").alias("price")))
         fresh = (accepted.withColumn("window_start_ms", F.col("record_ms") - F.pmod("record_ms", F.lit(self.size_ms)))
                  .groupBy("symbol", "window_start_ms").agg(win.alias("w"), F.max("record_ms").alias("last_record_ms")))
@@ -87,6 +89,8 @@ class SignalStreamJob:
             "symbol", "window_start_ms", (F.col("window_start_ms") + F.lit(self.size_ms)).alias("window_end_ms"),
             F.col("w.price").alias("close_price"), "last_record_ms")
         signals = ema_signals(closes, seeds=ema_state).persist()
+        if flush:  # results only: later batches go on from the windows that are still open
+            store = self.flushed
 
         store.write(signals.select(*SIGNAL_COLUMNS), self.ema_stream, batch_id, attempt)
         store.write(signals.filter(F.col("advisory").isNotNull())
@@ -98,9 +102,10 @@ class SignalStreamJob:
         last = (signals.groupBy("symbol")
                 .agg(F.max_by(F.struct("ema_short", "ema_long"), "window_start_ms").alias("s"))
                 .select("symbol", "s.ema_short", "s.ema_long"))
-        store.write(new_shards, "shards", batch_id, attempt)
-        store.write(merged.filter(~due), "open", batch_id, attempt)
-        store.write(ema_state.join(last, "symbol", "left_anti").unionByName(last), "ema_state", batch_id, attempt)
+        if not flush:
+            store.write(new_shards, "shards", batch_id, attempt)
+            store.write(merged.filter(~due), "open", batch_id, attempt)
+            store.write(ema_state.join(last, "symbol", "left_anti").unionByName(last), "ema_state", batch_id, attempt)
         store.commit(batch_id, attempt)
         for df in (accepted, new_shards, merged, signals):
             df.unpersist()
@@ -116,20 +121,31 @@ class SignalStreamJob:
         return writer.start()
 
     def flush(self) -> None:
-        """Close every open window: the input is complete (end of session)."""
+        """Close every open window for now: the input is complete (end of session).
+
+        If more input comes after all, the job resumes from the state before the
+        flush, and what it publishes then takes the place of the flushed windows.
+        """
         latest = self.store.latest()
-        version = 0 if latest is None else latest[0] + 1
         empty = self.spark.createDataFrame([], "log_shard INT, log_offset BIGINT, record_ts TIMESTAMP, "
                                                "symbol_key STRING, payload STRING, received_ts TIMESTAMP")
-        self._step(empty, version, flush=True)
+        self._step(empty, -1 if latest is None else latest[0], flush=True)
+
+    def _published(self, table: str) -> DataFrame:
+        """Committed batches and the last flush, unless a batch came after it."""
+        latest, flushed = self.store.latest(), self.flushed.latest()
+        parts = [] if latest is None else [self.store.read_all(table)]
+        if flushed and flushed[0] == (-1 if latest is None else latest[0]):
+            parts.append(self.spark.read.parquet(self.flushed.folder(table, *flushed)))
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def published(self) -> DataFrame:
         """Every EMA update the job has published, across batches and restarts."""
-        return self.store.read_all(self.ema_stream).select(*SIGNAL_COLUMNS)
+        return self._published(self.ema_stream).select(*SIGNAL_COLUMNS)
 
     def published_advisories(self) -> DataFrame:
-        return self.store.read_all(self.advisory_stream)
+        return self._published(self.advisory_stream)
 
     def published_wire(self) -> DataFrame:
         """EMA updates as keyed wire records (key = symbol, seven-field value)."""
-        return self.store.read_all(self.wire_stream).select("key", "value")
+        return self._published(self.wire_stream).select("key", "value")
