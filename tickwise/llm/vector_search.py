@@ -14,7 +14,7 @@ from tickwise.llm.common import saved
 from tickwise.sources.tables import read_table
 
 BLOCK_ROWS, QUERY_ROWS = 8_192, 512
-FIRST_DEPTH = 64
+FIRST_DEPTH = 2
 
 
 def whole_steps(vector: Column, steps: int = 256) -> Column:
@@ -52,27 +52,45 @@ def packed_blocks(vectors: DataFrame, rows: int, with_lists: bool) -> DataFrame:
 
 
 def threshold_search(query, matrix, lists, ids, own_id: int, k: int) -> list[tuple[int, int]]:
-    """The k best (score, id) of a block, best first, ties to the smaller id; never the query's own id."""
+    """The k best (score, id) of a block, best first, ties to the smaller id; never the query's own id.
+
+    No row below a depth of all lists can score more than the rows at that depth would together.  So the k-th score
+    of a first look tells how deep the search has to go, by bisection, and one more look there settles it.
+    """
     import numpy as np
 
     n, used = len(matrix), np.flatnonzero(query)
-    signs, weights, depth = query[used] > 0, query[used], FIRST_DEPTH
-    while True:
-        depth = min(depth, n)
-        ahead = [lists[j, n - depth:] if up else lists[j, :depth] for j, up in zip(used, signs)]
-        met = np.unique(np.concatenate(ahead)) if len(used) and depth < n else np.arange(n)
-        met = met[ids[met] != own_id]
-        scores = matrix[met] @ query
-        if depth < n and len(met) >= k:
-            last = np.array([lists[j, n - depth] if up else lists[j, depth - 1] for j, up in zip(used, signs)])
-            if len(used) and matrix[last, used] @ weights >= np.partition(scores, -k)[-k]:
-                depth *= 4  # an unseen row may still reach the k-th score
-                continue
-        elif depth < n:
-            depth *= 4
-            continue
-        best = np.lexsort((ids[met], -scores))[:k]
-        return [(int(scores[x]), int(ids[met[x]])) for x in best]
+    weights = query[used]
+    down = weights > 0
+
+    def met(depth):
+        seen = np.zeros(n, bool)
+        seen[lists[used[down], n - depth:]] = True
+        seen[lists[used[~down], :depth]] = True
+        seen[ids == own_id] = False
+        return np.flatnonzero(seen)
+
+    def limit(depth):
+        return matrix[lists[used, np.where(down, n - depth, depth - 1)], used] @ weights
+
+    depth = n
+    if len(used) and n > FIRST_DEPTH:
+        scores = matrix[met(FIRST_DEPTH)] @ query
+        if len(scores) >= k:
+            worst, low = np.partition(scores, -k)[-k], FIRST_DEPTH - 1
+            while depth - low > 1:  # the limit falls with depth; one that equals the k-th score may hide a tie
+                middle = (low + depth) // 2
+                low, depth = (low, middle) if limit(middle) < worst else (middle, depth)
+    if len(used) and depth * len(used) < n:
+        found = met(depth)
+        scores = matrix[found] @ query
+    else:  # the lists down to there hold about every row
+        found = np.flatnonzero(ids != own_id)
+        scores = (matrix @ query)[found]
+    if len(scores) > k:
+        best = scores >= np.partition(scores, -k)[-k]
+        found, scores = found[best], scores[best]
+    return [(int(scores[x]), int(ids[found[x]])) for x in np.lexsort((ids[found], -scores))[:k]]
 
 
 def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -97,6 +115,9 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
                 matrix = np.frombuffer(row.matrix, "<i8").reshape(len(ids), row.size_)
                 lists = np.frombuffer(row.lists, "<i4").reshape(row.size_, len(ids))
                 asked_for = np.frombuffer(row.query_matrix, "<i8").reshape(len(query_ids), row.size_)
+                largest = np.abs(matrix).max(initial=0) * np.abs(asked_for).max(initial=0) * max(1, row.size_)
+                if largest < 1 << 53:  # sums stay exact in floating point, which multiplies faster
+                    matrix, asked_for = matrix.astype(float), asked_for.astype(float)
                 found = [(int(own), vec_id, score) for own, query in zip(query_ids, asked_for)
                          for score, vec_id in threshold_search(query, matrix, lists, ids, own, k)]
                 yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
