@@ -10,6 +10,7 @@ import numpy as np
 
 LOWEST = np.uint64(1 << 31)  # states lie between 2^31 and 2^63
 WORD = np.uint64(32)
+COUNTED_BY_VALUE = 1 << 22  # symbols below this have a place in plain tables by value
 
 
 class FrequencyTable:
@@ -19,10 +20,19 @@ class FrequencyTable:
         self.symbols, self.parts = symbols, parts.astype(np.uint64)
         self.bits = np.uint64(int(parts.sum()).bit_length() - 1)
         self.before = np.cumsum(self.parts) - self.parts
+        self.places = None
+        if symbols[-1] < COUNTED_BY_VALUE:
+            self.places = np.zeros(int(symbols[-1]) + 1, np.int32)
+            self.places[symbols] = np.arange(len(symbols))
 
     @classmethod
     def of(cls, ids: np.ndarray) -> FrequencyTable:
-        symbols, counts = np.unique(ids, return_counts=True)
+        if ids.max() < COUNTED_BY_VALUE:
+            counts = np.bincount(ids)
+            symbols = np.flatnonzero(counts)
+            counts = counts[symbols]
+        else:
+            symbols, counts = np.unique(ids, return_counts=True)
         total = 1 << max(18, len(symbols).bit_length() + 2)
         parts = 1 + counts * (total - len(symbols)) // len(ids)
         parts[np.argmax(parts)] += total - parts.sum()
@@ -31,7 +41,7 @@ class FrequencyTable:
 
 def encode_block(ids: np.ndarray, table: FrequencyTable, lanes: int) -> tuple[np.ndarray, np.ndarray]:
     """The lane states that decoding starts from, and the words."""
-    index = np.searchsorted(table.symbols, ids)
+    index = table.places[ids] if table.places is not None else np.searchsorted(table.symbols, ids)
     parts, before = table.parts[index], table.before[index]
     full = parts << (np.uint64(63) - table.bits)
     states, words = np.full(lanes, LOWEST), []
