@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.common import saved
+from tickwise.llm.common import saved, shuffle_partitions
 from tickwise.sources.tables import read_table
 
 BLOCK_ROWS, QUERY_ROWS = 8_192, 512
@@ -122,10 +122,15 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
                          for score, vec_id in threshold_search(query, matrix, lists, ids, own, k)]
                 yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
-    pairs = candidates.withColumnRenamed("size", "size_").join(asked.select(
-        F.col("size").alias("size_"), F.col("ids").alias("query_ids"), F.col("matrix").alias("query_matrix")), "size_")
-    spread = pairs.repartition(vectors.sparkSession.sparkContext.defaultParallelism * 4)
-    found = spread.mapInPandas(search, "query_id long, vec_id long, score long").distinct()
+    # Each lot of candidate blocks gets its own copy of the query blocks, so lots are searched side by side.  The
+    # merge hint keeps those copies from being broadcast.
+    lots = max(1, min(candidates.count(), shuffle_partitions(vectors.sparkSession)))
+    dealt = candidates.withColumnRenamed("size", "size_").withColumn("lot", F.pmod(F.xxhash64("ids"), F.lit(lots)))
+    copies = asked.select(
+        F.col("size").alias("size_"), F.col("ids").alias("query_ids"), F.col("matrix").alias("query_matrix"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lots - 1).cast("long"))).alias("lot"))
+    found = dealt.hint("merge").join(copies, ["size_", "lot"]).mapInPandas(
+        search, "query_id long, vec_id long, score long").distinct()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
