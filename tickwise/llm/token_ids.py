@@ -65,7 +65,7 @@ class ByteLevelEncoder:
 class WordEncoder:
     """For vocabularies that drop white space: no id spans two words, so a task encodes each word once.
 
-    It keeps up to ``remembered`` words.
+    It keeps up to ``remembered`` words, and the units that they consist of.
     """
 
     def __init__(self, definition: str, remembered: int = 1_000_000):
@@ -78,23 +78,29 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
+        self.known_units: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > self.remembered:
             self.known.clear()
+            self.known_units.clear()
         cut = [[text] if SEPARATORS.search(text) else text.split() for text in texts]
         new = set().union(*cut).difference(self.known)
         latin = list(filter(LATIN_WORD.fullmatch, new))
         for word in latin:
-            self.known[word] = id_bytes(self._latin(word.lower()))
+            self.known[word] = self._latin(word.lower())
         other = list(new.difference(latin))
         for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
             self.known[word] = id_bytes(found.ids)
         return [b"".join(map(self.known.__getitem__, words)) for words in cut]
 
-    def _latin(self, word: str) -> list[int]:
+    def _latin(self, word: str) -> bytes:
         """Ids of a word that needs no normalising beyond lower case, straight from the library's merge model."""
-        units = self.units.findall(word)
-        if not word.isascii():
-            units = [unit.encode().decode("latin-1").translate(self.characters) for unit in units]
-        return [token.id for unit in units for token in self.tokenizer.model.tokenize(unit)]
+        if word.isascii() and word.isalpha():  # one unit
+            return self.known_units.get(word) or self._unit(word)
+        return b"".join([self.known_units.get(unit) or self._unit(unit) for unit in self.units.findall(word)])
+
+    def _unit(self, unit: str) -> bytes:
+        characters = unit if unit.isascii() else unit.encode().decode("latin-1").translate(self.characters)
+        ids = self.known_units[unit] = id_bytes([token.id for token in self.tokenizer.model.tokenize(characters)])
+        return ids
