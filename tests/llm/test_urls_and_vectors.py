@@ -39,6 +39,18 @@ def test_rules_and_models(spark):
     assert {r.ratio for r in filter_urls(pages.where("url is null or url = ''")).collect()} == {0.0}
 
 
+def test_models_tell_digits_and_rare_characters_apart(spark):
+    rnd = random.Random(3)
+    rules = (("allow", "a.org", "/en/2"), ("block", "a.org", "/en/1"), ("allow", "b.org", "/x/é"), ("block", "b.org", "/x/ü"))
+    tails = ["".join(rnd.choices("3456789", k=4)) for _ in range(300)]
+    urls = [f"http://{host}{path}{tail}" for tail in tails for host, paths in (
+        ("a.org", ("/en/1", "/en/2")), ("b.org", ("/x/é", "/x/ü")), ("c.net", ("/en/1", "/en/2", "/x/é", "/x/ü")))
+        for path in paths]
+    judged = filter_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).where("rule is null").collect()
+    right = [(r.verdict == "allow") == r.path.startswith(("/en/2", "/x/é")) for r in judged]
+    assert len(right) == 1200 and sum(right) > 1180
+
+
 def plain_search(rows, queries, k):
     return [(q, rank + 1, v, s) for q, query in queries for rank, (s, v) in enumerate(sorted(
         ((sum(a * b for a, b in zip(query, x)), v) for v, x in rows if v != q and len(x) == len(query)),

@@ -2,11 +2,13 @@
 
 Two variable-order Markov models, of the accepted and of the rejected URLs, are learnt from the URLs that the
 rules decide.  A URL is allowed if its log-likelihood ratio per character reaches a threshold calibrated on those
-URLs.  Everything runs as DataFrame expressions; the model is one array that does not grow with the data.
+URLs.  The models are a table of the character sequences seen in those URLs, which URLs are joined to.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +18,7 @@ from tickwise.sources.tables import read_table
 RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
          ("allow", "com", "/fr/"), ("block", "com", "/de/"))
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# 32 symbols: letters, any digit, four marks of a URL's structure, and one for all other characters.
-SYMBOLS = LOWER + "0/.-?~"
-SIZE = len(SYMBOLS)
+LONGEST = 8  # characters of the longest sequences: one with the seven before it
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -38,57 +38,66 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> Column:
     return found
 
 
-def trigrams(url: Column) -> Column:
-    """A code for each character of a URL with the two before it: ``(first * 32 + second) * 32 + own``."""
-    known = F.translate(url, UPPER + "123456789=&#", LOWER + "000000000???")
-    padded = F.concat(F.lit("~~"), F.regexp_replace(known, r"(?s)[^a-z0/.\-?]", "~"))
-
-    def code(at: Column) -> Column:
-        return F.instr(F.lit(SYMBOLS), F.substr(padded, at, F.lit(1))) - 1
-
-    each = F.transform(F.sequence(F.lit(1), F.length(padded) - 2),
-                       lambda at: (code(at) * SIZE + code(at + 1)) * SIZE + code(at + 2))
-    return F.when(F.length(url) > 0, each).otherwise(F.array().cast("array<int>"))
+def with_grams(urls: DataFrame) -> DataFrame:
+    """A row ``gram`` for each sequence of 0 to ``LONGEST`` characters at each place of the column ``url``."""
+    ahead = F.regexp_extract_all("url", F.lit(rf"(?=([\s\S]{{1,{LONGEST}}}))[\s\S]"), F.lit(1))
+    return urls.withColumn("ahead", F.explode(ahead)).withColumn(
+        "size", F.explode(F.sequence(F.lit(0), F.length("ahead")))).withColumn(
+        "gram", F.substr("ahead", F.lit(1), F.col("size"))).drop("ahead", "size")
 
 
 def character_model(labelled: DataFrame, weight: float = 8.0) -> DataFrame:
-    """From (grams, allowed) to one row ``model``: by trigram code, the log-likelihood ratio of its last character.
+    """From (url, allowed) to (gram, added): what a sequence adds to the log-likelihood ratio of its last character.
 
-    A context's counts are smoothed towards those of the shorter context, down to equal chances, so each context
-    counts as far as it was seen.  The table behind it always has 32 to the third rows.
+    The characters before the last are its context.  A context's counts are smoothed towards those of the shorter
+    context, down to equal chances, so each context counts as far as it was seen.  ``added`` is the difference that
+    the longer context makes, in whole millionths, so sums do not depend on their order.
     """
-    seen = labelled.select("allowed", F.explode("grams").alias("gram")).groupBy("gram").agg(
-        F.sum(F.col("allowed").cast("long")).alias("accepted"), F.sum((~F.col("allowed")).cast("long")).alias("rejected"))
-    table = labelled.sparkSession.range(SIZE ** 3).withColumnRenamed("id", "gram").join(seen, "gram", "left").fillna(0)
-    chances = []
-    for side in ("accepted", "rejected"):
-        chance = F.lit(1 / SIZE)
-        for length in (1, 2, 3):  # the character alone, after one other, after two
-            own = F.col("gram") % SIZE ** length
-            count = F.sum(side).over(Window.partitionBy(own))
-            total = F.sum(side).over(Window.partitionBy(F.floor(own / SIZE)))
-            chance = (count + weight * chance) / (total + weight)
-        chances.append(chance)
-    rated = table.select("gram", F.log(chances[0] / chances[1]).alias("ratio"))
-    return rated.agg(F.transform(F.array_sort(F.collect_list(F.struct("gram", "ratio"))), lambda x: x["ratio"])
-                     .alias("model"))
+    counts = saved(with_grams(labelled).groupBy("gram").agg(
+        F.sum(F.col("allowed").cast("long")).alias("accepted"),
+        F.sum((~F.col("allowed")).cast("long")).alias("rejected")), "url-grams")
+    contexts = counts.toDF("context", "all_accepted", "all_rejected")
+    shorter = labelled.sparkSession.range(1).select(
+        F.lit("").alias("gram"), F.lit(1 / 128).alias("if_accepted"), F.lit(1 / 128).alias("if_rejected"))
+    levels = []
+    for size in range(1, LONGEST + 1):
+        rows = counts.where(F.length("gram") == size).withColumns({
+            "context": F.substr("gram", F.lit(1), F.lit(size - 1)), "ending": F.substr("gram", F.lit(2))})
+        chances = [(F.col(side) + weight * F.col(f"if_{side}")) / (F.col(f"all_{side}") + weight)
+                   for side in ("accepted", "rejected")]
+        added = F.log(chances[0] / chances[1]) - F.log(F.col("if_accepted") / F.col("if_rejected"))
+        shorter = saved(rows.join(contexts, "context").join(shorter.drop("added").withColumnRenamed(
+            "gram", "ending"), "ending").select(
+            "gram", chances[0].alias("if_accepted"), chances[1].alias("if_rejected"),
+            F.round(added * 1e6).cast("long").alias("added")), "url-model")
+        levels.append(shorter.select("gram", "added"))
+    return reduce(DataFrame.union, levels)
 
 
 def with_ratio(urls: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``ratio``, the mean of the model's entries for the column ``grams``; 0 for a URL without characters."""
-    total = F.aggregate("grams", F.lit(0.0), lambda sum_, gram: sum_ + F.get("model", gram))
-    return urls.withColumn("model", model.scalar()).withColumn(
-        "ratio", total / F.greatest(F.size("grams"), F.lit(1))).drop("model")
+    """Add ``ratio``, the mean over a URL's characters, each in the longest context that the model has for it.
+
+    It is 0 for a null or empty URL.
+    """
+    rated = with_grams(urls.select("url").distinct()).join(model, "gram").groupBy(F.col("url").alias("rated_url")).agg(
+        F.sum("added").alias("rated_sum"))
+    return urls.join(rated, F.col("url") == F.col("rated_url"), "left").withColumn("ratio", F.coalesce(
+        F.col("rated_sum") / 1e6 / F.length("url"), F.lit(0.0))).drop("rated_url", "rated_sum")
 
 
 def calibrated_threshold(scored: DataFrame) -> DataFrame:
-    """One row ``threshold``: the ratio, to a hundredth, that best separates ``allowed`` from other rows."""
+    """One row ``threshold``: the ratio, to a hundredth, that best separates ``allowed`` from other rows.
+
+    Of equally good ones it is the nearest to 0.
+    """
     bins = scored.groupBy(F.round("ratio", 2).alias("ratio")).agg(
         F.sum(F.col("allowed").cast("long")).alias("accepted"), F.sum((~F.col("allowed")).cast("long")).alias("rejected"))
     everything, from_here = Window.partitionBy(F.lit(0)), Window.partitionBy(F.lit(0)).orderBy(F.desc("ratio"))
     good = F.sum("accepted").over(from_here) / F.greatest(F.sum("accepted").over(everything), F.lit(1))
     bad = F.sum("rejected").over(from_here) / F.greatest(F.sum("rejected").over(everything), F.lit(1))
-    return bins.withColumn("gain", good - bad).agg(
+    below = F.coalesce(F.lead("ratio").over(from_here) + 0.01, F.lit(0.0))  # down to there, the same rows pass
+    nearest = F.least("ratio", F.greatest(F.lit(0.0), below))
+    return bins.select((good - bad).alias("gain"), nearest.alias("ratio")).agg(
         F.coalesce(F.max_by("ratio", F.struct("gain", -F.abs("ratio"))), F.lit(0.0)).alias("threshold"))
 
 
@@ -104,14 +113,14 @@ def filter_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     ruled = pages.withColumns({"host": host, "path": path}).withColumn(
         "matched", matching_rule(F.col("host"), F.col("path"), rules))
     labelled = saved(ruled.where("matched is not null").select(
-        trigrams(F.col("url")).alias("grams"), (F.col("matched.verdict") == "allow").alias("allowed"),
+        "url", (F.col("matched.verdict") == "allow").alias("allowed"),
         (F.pmod(F.xxhash64("url"), F.lit(5)) == 0).alias("kept_back")), "labelled-urls")
-    model = saved(character_model(labelled.where("not kept_back")), "url-model")
+    model = character_model(labelled.where("not kept_back"))
     threshold = saved(calibrated_threshold(with_ratio(labelled.where("kept_back"), model)), "url-threshold")
-    judged = with_ratio(ruled.withColumn("grams", trigrams(F.coalesce("url", F.lit("")))), model)
+    judged = with_ratio(ruled, model)
     return judged.withColumn("rule", F.col("matched.rule")).withColumn("verdict", F.coalesce(
         "matched.verdict", F.when(F.col("ratio") >= threshold.scalar(), "allow").otherwise("block"))).drop(
-        "grams", "matched")
+        "matched")
 
 
 def judged_urls(spark: SparkSession, base: str) -> DataFrame:
