@@ -42,3 +42,15 @@ def test_odd_rows_keep_their_columns(spark):
         assert score_toxicity(docs.limit(0), labels).count() == 0
         assert score_quality(docs.drop("is_good").limit(0), labels).count() == 0
     assert without_toxic(docs, labels.limit(0)).count() == without_poor(docs, labels.limit(0)).count() == len(rows)
+
+
+def test_quality_by_words_and_by_many_sources(spark):
+    rnd = random.Random(6)
+    words = {1: ["river", "stone", "light", "green", "walks"], 0: ["cheap", "offer", "deals", "today", "click"]}
+    by_words = [(k, " ".join(rnd.choices(words[k % 2], k=30)), "en", "s", 9) for k in range(800)]
+    by_source = [(k, " ".join(rnd.choices(words[1], k=30)), "en", f"site {k % 1000}", 9) for k in range(12000)]
+    for rows in (by_words, by_source):
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+        labels = spark.createDataFrame([(r[0], r[0] % 2) for r in rows if r[0] % 12 < 10], "doc_id long, quality int")
+        judged = score_quality(docs, labels).where("doc_id % 12 >= 10").collect()
+        assert sum(r.is_good == (r.doc_id % 2 == 1) for r in judged) > 0.97 * len(judged) > 100
