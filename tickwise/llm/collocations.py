@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.common import saved, whole_text
+from tickwise.llm.quotient_filter import merged, packed, permuted, restored, unpacked
 from tickwise.operators.ranking import global_row_number
 from tickwise.sources.tables import read_table, spread_scan
 
@@ -88,8 +89,6 @@ def _filters(lengths: range, bits: int, slice_bits: int):
         import numpy as np
         import pyarrow as pa
 
-        from tickwise.llm import quotient_filter as qf
-
         low_bits = 2 * bits - slice_bits
         for batch in batches:
             for row in batch.to_pylist():
@@ -97,7 +96,7 @@ def _filters(lengths: range, bits: int, slice_bits: int):
                 starts = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
                 if "frequent" in row:
                     frequent = np.concatenate([np.frombuffer(part, "<u8") for part in row["frequent"]])
-                    heads, _ = qf.permuted(np.column_stack([ids[starts], ids[starts + 1]]), bits)
+                    heads, _ = permuted(np.column_stack([ids[starts], ids[starts + 1]]), bits)
                     starts = starts[np.isin(heads, frequent)]
                 pair = np.zeros(len(ids) + LONGEST, bool)
                 pair[starts] = True
@@ -105,12 +104,12 @@ def _filters(lengths: range, bits: int, slice_bits: int):
                     here = starts[np.all([pair[starts + step] for step in range(length - 1)], axis=0)]
                     if not len(here):
                         continue
-                    head, rest = qf.permuted(np.column_stack([ids[here + step] for step in range(length)]), bits)
-                    head, rest, counts = qf.merged(head, rest, np.ones(len(here), np.int64))
+                    head, rest = permuted(np.column_stack([ids[here + step] for step in range(length)]), bits)
+                    head, rest, counts = merged(head, rest, np.ones(len(here), np.int64))
                     slices, first = np.unique(head >> np.uint64(low_bits), return_index=True)
                     yield pa.RecordBatch.from_pylist([
                         {"length": length, "slice": int(slice_), "block": row["block"],
-                         **qf.packed(head[a:b], rest[a:b], counts[a:b], low_bits)}
+                         **packed(head[a:b], rest[a:b], counts[a:b], low_bits)}
                         for slice_, a, b in zip(slices, first, [*first[1:], len(head)])], _arrow_schema())
     return count
 
@@ -128,14 +127,12 @@ def _merge(bits: int, slice_bits: int, least: int, answer: bool):
         import numpy as np
         import pyarrow as pa
 
-        from tickwise.llm import quotient_filter as qf
-
         rows = table.to_pylist()
-        parts = [qf.unpacked(row, row["slice"], 2 * bits - slice_bits, row["length"]) for row in rows]
-        head, rest, counts = qf.merged(*(np.concatenate(column) for column in zip(*parts)))
+        parts = [unpacked(row, row["slice"], 2 * bits - slice_bits, row["length"]) for row in rows]
+        head, rest, counts = merged(*(np.concatenate(column) for column in zip(*parts)))
         often = counts >= least
         out = [{"ids": ids, "n": n} for ids, n in zip(
-            qf.restored(head[often], rest[often], bits).tolist(), counts[often].tolist())]
+            restored(head[often], rest[often], bits).tolist(), counts[often].tolist())]
         if answer:
             for row, (own, _, _) in zip(rows, parts):
                 own = own[np.isin(own, head[often])]
