@@ -37,6 +37,7 @@ def plain_collocations(rows, least, top):
 
 def test_equal_to_a_plain_count(spark, monkeypatch):
     monkeypatch.setattr(C, "BLOCK_WORDS", 500)
+    monkeypatch.setattr(C, "SLICE_PAIRS", 500)
     monkeypatch.setattr(C, "TEXT_STEP", 50)
     rnd = random.Random(4)
     vocabulary = ["a", "A", "b", "of", "The", "x'y", "Ünï", "É", "é", "\x1f", "\x85", "z" * 300]

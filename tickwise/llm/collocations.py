@@ -19,7 +19,8 @@ from tickwise.sources.tables import read_table, spread_scan
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 BREAK = b"\xff"  # stands for every end of a piece; no UTF-8 text holds it
-BLOCK_WORDS = 1 << 20  # words coded in one block, and pairs merged in one slice
+BLOCK_WORDS = 1 << 21  # words that a task holds before it writes a block
+SLICE_PAIRS = 1 << 20  # pairs merged in one slice
 TEXT_STEP = 1 << 20  # bytes of a long text split at once
 LONGEST = 5
 
@@ -27,30 +28,43 @@ FILTER = ("length int, slice int, block long, quotient_bits int, runs binary, re
           "counts binary")
 
 
+def _squeezed(numbers) -> bytes:
+    """Whole numbers below 2 ** 32, byte by byte, so that the many small ones take little room."""
+    import numpy as np
+    import pyarrow as pa
+
+    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unsqueezed(data: bytes):
+    import numpy as np
+    import pyarrow as pa
+
+    planes = pa.decompress(data[8:], 4 * int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4")[:, 0]
+
+
 def _code_texts(batches: Iterator) -> Iterator:
-    """Blocks of word numbers per language, each with its own list of words; 0 ends a piece."""
+    """Blocks of word numbers, each of one language and with its own list of words; 0 ends a piece."""
     import numpy as np
     import pyarrow as pa
     from pyspark import TaskContext
 
     marks = bytes.maketrans(PIECE_ENDS + b"\t", BREAK * len(PIECE_ENDS) + b" ")
+    numbers, coded, sizes = {}, {}, {}
+    schema = pa.schema({"block": pa.int64(), "lang": pa.string(), "words": pa.list_(pa.binary()),
+                        "counts": pa.list_(pa.int64()), "codes": pa.binary()})
     block = TaskContext.get().partitionId() << 32
-    numbers, coded, size = {}, {}, 0
 
-    def blocks():
+    def finished(lang):
         nonlocal block
-        rows = []
-        for lang, parts in coded.items():
-            codes = np.concatenate(parts)
-            words = list(numbers[lang])[1:]
-            rows.append({"block": block, "lang": lang, "words": words, "codes": codes.tobytes(),
-                         "counts": np.bincount(codes, minlength=len(words) + 1)[1:]})
-            block += 1
-        numbers.clear()
-        coded.clear()
-        return pa.RecordBatch.from_pylist(rows, pa.schema({
-            "block": pa.int64(), "lang": pa.string(), "words": pa.list_(pa.binary()), "counts": pa.list_(pa.int64()),
-            "codes": pa.binary()}))
+        codes, words = np.concatenate(coded.pop(lang)), list(numbers.pop(lang))[1:]
+        del sizes[lang]
+        block += 1
+        return pa.RecordBatch.from_pylist([{
+            "block": block, "lang": lang, "words": words, "codes": _squeezed(codes),
+            "counts": np.bincount(codes, minlength=len(words) + 1)[1:]}], schema)
 
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
@@ -62,12 +76,11 @@ def _code_texts(batches: Iterator) -> Iterator:
                 words = text[start:end].replace(BREAK, b" \xff ").split()
                 codes = [known.setdefault(word, len(known)) for word in words]
                 coded.setdefault(lang, []).append(np.array([*codes, 0], "<i4"))
-                size, start = size + len(words), end
-                if size >= BLOCK_WORDS:
-                    yield blocks()
-                    size = 0
-    if coded:
-        yield blocks()
+                sizes[lang], start = sizes.get(lang, 0) + len(codes), end
+                if sum(sizes.values()) >= BLOCK_WORDS:
+                    yield finished(max(sizes, key=sizes.get))
+    for lang in list(sizes):
+        yield finished(lang)
 
 
 def _number_words(batches: Iterator) -> Iterator:
@@ -77,10 +90,10 @@ def _number_words(batches: Iterator) -> Iterator:
 
     for batch in batches:
         for row in batch.to_pylist():
-            codes = np.frombuffer(row["codes"], "<i4")
+            codes = _unsqueezed(row["codes"])
             ids = np.zeros(codes.max(initial=0) + 1, "<u4")
             ids[row["places"]] = row["ids"]
-            yield pa.RecordBatch.from_pylist([{"block": row["block"], "ids": ids[codes].tobytes()}])
+            yield pa.RecordBatch.from_pylist([{"block": row["block"], "ids": _squeezed(ids[codes])}])
 
 
 def _filters(lengths: range, bits: int, slice_bits: int):
@@ -92,7 +105,7 @@ def _filters(lengths: range, bits: int, slice_bits: int):
         low_bits = 2 * bits - slice_bits
         for batch in batches:
             for row in batch.to_pylist():
-                ids = np.frombuffer(row["ids"], "<u4")
+                ids = _unsqueezed(row["ids"])
                 starts = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
                 if "frequent" in row:
                     frequent = np.concatenate([np.frombuffer(part, "<u8") for part in row["frequent"]])
@@ -153,24 +166,29 @@ def frequent_phrases(docs: DataFrame, least: int = 100) -> tuple[DataFrame, Data
                                     whole_text().cast("binary").alias("text")))
     blocks = saved(texts.mapInArrow(_code_texts, "block long, lang string, words array<binary>, counts array<long>, "
                                                  "codes binary"), "phrase-blocks")
-    listed = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts"))).select(
-        "block", "lang", (F.col("pos") + 1).alias("place"), F.col("col.words").cast("string").alias("word"), "col.counts")
-    counted = saved(listed.groupBy("lang", "word").agg(F.sum("counts").alias("n")), "phrase-words")
-    totals = counted.groupBy("lang").agg(F.sum("n").alias("n_words"))
-    words = saved(global_row_number(counted.where(F.col("n") >= least), ["lang", "word"], "id"), "phrase-vocabulary")
-    n_ids, n_words = words.agg(F.max("id")).first()[0] or 0, counted.agg(F.sum("n")).first()[0] or 0
-    bits = max(1, n_ids.bit_length())
-    slice_bits = min(2 * bits, (n_words // BLOCK_WORDS).bit_length())
-
-    numbered = listed.join(words.select("lang", "word", "id"), ["lang", "word"]).groupBy("block").agg(
-        F.collect_list("place").alias("places"), F.collect_list("id").alias("ids"))
-    coded = saved(blocks.select("block", "codes").join(numbered, "block").mapInArrow(
+    totals = blocks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda n, own: n + own))
+                                        .alias("n_words"))
+    n_words = totals.agg(F.sum("n_words")).first()[0] or 0
+    # A word's uses are one entry for each block that holds it.
+    uses = saved(blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts"))).groupBy(
+        "lang", F.col("col.words").cast("string").alias("word")).agg(
+        F.sum("col.counts").alias("n"), F.collect_list(F.struct("block", (F.col("pos") + 1).alias("place"))).alias("uses"))
+        .where(F.col("n") >= least), "phrase-words")
+    words = saved(global_row_number(uses.select("lang", "word", "n"), [F.desc("n"), "lang", "word"], "id"),
+                  "phrase-vocabulary")
+    bits = max(1, (words.agg(F.max("id")).first()[0] or 0).bit_length())
+    slice_bits = min(2 * bits, (n_words // SLICE_PAIRS).bit_length())
+
+    numbered = uses.select("lang", "word", "uses").join(words, ["lang", "word"]).select("id", F.inline("uses")).groupBy(
+        "block").agg(F.collect_list("place").alias("places"), F.collect_list("id").alias("ids"))
+    # Both sides of the joins by block grow with the texts: the hint keeps Spark from trying to broadcast one.
+    coded = saved(blocks.select("block", "codes").join(numbered.hint("merge"), "block").mapInArrow(
         _number_words, "block long, ids binary"), "phrase-ids")
     found = "ids array<int>, n long, block long, heads binary"
     pairs = saved(coded.mapInArrow(_filters(range(2, 3), bits, slice_bits), FILTER).groupBy("length", "slice")
                   .applyInArrow(_merge(bits, slice_bits, least, True), found), "phrase-pairs")
     frequent = pairs.where("heads is not null").groupBy("block").agg(F.collect_list("heads").alias("frequent"))
-    longer = saved(coded.join(frequent, "block").mapInArrow(_filters(range(3, LONGEST + 1), bits, slice_bits), FILTER)
+    longer = saved(coded.join(frequent.hint("merge"), "block").mapInArrow(_filters(range(3, LONGEST + 1), bits, slice_bits), FILTER)
                    .groupBy("length", "slice").applyInArrow(_merge(bits, slice_bits, least, False), found), "phrase-longer")
     return words, pairs.where("ids is not null").unionByName(longer).select("ids", "n"), totals
 

@@ -17,6 +17,7 @@ from tickwise.operators.ranking import global_row_number
 from tickwise.sources.tables import read_table, spread_scan
 
 SHARD_DOCUMENTS = 10_000
+BATCH_TERMS = 100_000  # terms that a task holds before it passes them on
 
 
 def _count_terms(batches: Iterator) -> Iterator:
@@ -32,17 +33,26 @@ def _count_terms(batches: Iterator) -> Iterator:
     inner = bytes(byte for byte in range(128) if chr(byte).isalnum())
     terms_only = bytes(byte if byte >= 128 or byte in inner else 32 for byte in range(256))
     row = TaskContext.get().partitionId() << 33
+    ids, terms, counts, size = [], [], [], 0
+
+    def counted():
+        return pa.RecordBatch.from_arrays([
+            pa.array(range(row - len(ids), row), pa.int64()), pa.array(ids, pa.int64()),
+            pa.array(map(sum, counts), pa.int64()), pa.array(terms, pa.list_(pa.binary())),
+            pa.array(counts, pa.list_(pa.int64()))], ["row", "id", "n", "terms", "counts"])
+
     for batch in batches:
-        terms, counts = [], []
-        for text in batch["text"]:
+        for own_id, text in zip(batch["id"].to_pylist(), batch["text"]):
             found = Counter(text.as_py().translate(terms_only).lower().split())
+            ids.append(own_id)
             terms.append(list(found))
             counts.append(list(found.values()))
-        yield pa.RecordBatch.from_arrays([
-            pa.array(range(row, row + len(terms)), pa.int64()), batch["id"], pa.array(map(sum, counts), pa.int64()),
-            pa.array(terms, pa.list_(pa.binary())), pa.array(counts, pa.list_(pa.int64()))],
-            ["row", "id", "n", "terms", "counts"])
-        row += len(terms)
+            row, size = row + 1, size + len(found) + 1
+            if size >= BATCH_TERMS:
+                yield counted()
+                ids, terms, counts, size = [], [], [], 0
+    if ids:
+        yield counted()
 
 
 def counted_terms(texts: DataFrame, id_column: str) -> DataFrame:
