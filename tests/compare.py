@@ -13,7 +13,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 TABLES = ["tick_lines", "tick_records", "ema_records", "advisory_records", "latency_lines", "price_points",
-          "watch_entries"]
+          "watch_entries", "signal_records"]
 
 
 def duck(sql: str, base: str) -> tuple[list[str], list[tuple]]:

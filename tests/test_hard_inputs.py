@@ -79,7 +79,9 @@ def test_reconciliation_of_very_long_windows(spark):
     ema = records(spark, [(0, 0, "A", buy.format(0, (1 << 62)), 0), (0, 1, "A", buy.format(100, 200), 0),
                           (0, 2, "B", buy.format(100, 200), 0)])
     seen = records(spark, [(0, 0, "A", "BUY", 5000), (0, 1, "B", "BUY", 200), (0, 2, "B", "BUY", 99), (0, 3, "A", "SELL", 150)])
-    got = dashboard.advisory_reconciliation(spark, written(spark, ema_records=ema, advisory_records=seen)).collect()
+    other_run = records(spark, [(0, 4, "A", "BUY", 150), (0, 5, "B", "BUY", 150)])
+    got = dashboard.advisory_reconciliation(
+        spark, written(spark, ema_records=ema, signal_records=seen, advisory_records=other_run)).collect()
     assert {(r.source, r.log_offset): r.status for r in got} == {
         ("ema", 0): "matched", ("ema", 1): "missing", ("ema", 2): "missing", ("advisory", 1): "unexpected",
         ("advisory", 2): "unexpected", ("advisory", 3): "unexpected"}

@@ -15,15 +15,9 @@ from tickwise.plans.ema_log import ema_records, latest_ema_table, valid_ema_reco
 from tickwise.sources.tables import one_per_record, read_table
 
 
-def advisory_records(spark: SparkSession, base: str) -> DataFrame:
-    """The advisory message-log landing."""
-    return read_table(spark, base, "advisory_records")
-
-
-def observed_advisories(spark: SparkSession, base: str) -> DataFrame:
-    """Advisory records once each, null payloads skipped, payload as written."""
-    adv = advisory_records(spark, base).filter(F.col("payload").isNotNull())
-    return one_per_record(adv)
+def observed_advisories(spark: SparkSession, base: str, log: str = "advisory_records") -> DataFrame:
+    """Records of an advisory log once each, null payloads skipped, payload as written."""
+    return one_per_record(read_table(spark, base, log).filter(F.col("payload").isNotNull()))
 
 
 def watched_symbols(spark: SparkSession, base: str) -> DataFrame:
@@ -68,7 +62,7 @@ def watchlist_latest(spark: SparkSession, base: str) -> DataFrame:
 
 def advisory_counts(spark: SparkSession, base: str) -> DataFrame:
     """BUY and SELL advisories per symbol and UTC trading day; other payloads ignored."""
-    adv = advisory_records(spark, base).filter(
+    adv = read_table(spark, base, "advisory_records").filter(
         F.col("payload").isin("BUY", "SELL") & F.col("symbol_key").isNotNull())
     adv = one_per_record(adv)
     return (adv.groupBy(F.col("symbol_key").alias("symbol"), utc_date(F.col("record_ts")).alias("trade_date"))
@@ -123,6 +117,7 @@ def dashboard_feed_job(spark: SparkSession, base: str) -> DataFrame:
 def advisory_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Match published advisories with those the EMA updates imply.
 
+    ``signal_records`` is the advisory log of the run that published ``ema_records``.
     An expected advisory (from an EMA update) is matched by an observed
     record of the same symbol and advisory whose time falls in the update's
     window.  Both sides are put in one order of time: an expected row looks
@@ -131,7 +126,7 @@ def advisory_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     however long a window is.
     """
     expected = valid_ema_records(spark, base).withColumn("advisory", advisory()).filter(F.col("advisory").isNotNull())
-    observed = observed_advisories(spark, base)
+    observed = observed_advisories(spark, base, "signal_records")
     no_time = F.lit(None).cast("bigint")
     both = expected.select(
         F.lit("ema").alias("source"), "log_shard", "log_offset", "symbol", "advisory", "window_end_ms",

@@ -22,7 +22,7 @@ WITH ema_raw AS (
 ), ema_ok AS (SELECT * FROM ema_all WHERE valid), e AS (SELECT log_shard, log_offset, symbol, window_start_ms, window_end_ms, CASE WHEN NOT isnan(prev_short) AND NOT isnan(prev_long) AND NOT isnan(ema_short) AND NOT isnan(ema_long) AND prev_short <= prev_long AND ema_short > ema_long THEN 'BUY'
        WHEN NOT isnan(prev_short) AND NOT isnan(prev_long) AND NOT isnan(ema_short) AND NOT isnan(ema_long) AND prev_short >= prev_long AND ema_short < ema_long THEN 'SELL' END AS advisory FROM ema_ok),
 x AS (SELECT * FROM e WHERE advisory IS NOT NULL),
-o AS (SELECT DISTINCT ON (log_shard, log_offset) log_shard, log_offset, symbol_key AS symbol, payload AS advisory, epoch_us(record_ts)//1000 AS t FROM advisory_records WHERE payload IS NOT NULL ORDER BY log_shard, log_offset)
+o AS (SELECT DISTINCT ON (log_shard, log_offset) log_shard, log_offset, symbol_key AS symbol, payload AS advisory, epoch_us(record_ts)//1000 AS t FROM signal_records WHERE payload IS NOT NULL ORDER BY log_shard, log_offset)
 SELECT 'ema' AS source, x.log_shard, x.log_offset, x.symbol, x.advisory, x.window_end_ms,
   CASE WHEN EXISTS (SELECT 1 FROM o WHERE o.symbol = x.symbol AND o.advisory = x.advisory AND o.t >= x.window_start_ms AND o.t < x.window_end_ms) THEN 'matched' ELSE 'missing' END AS status FROM x
 UNION ALL
