@@ -57,5 +57,20 @@ def test_equals_a_search_of_all_strings(spark, monkeypatch, largest_group):
     assert sum(w[1] for w in want) > 1000
 
 
+def test_repeats_across_the_borders_of_stretches(spark):
+    rnd = random.Random(3)
+    passage = "".join(rnd.choices("abcdefgh", k=90))
+    border = repeated_text.CHUNK
+    long_text = list("".join(rnd.choices("abcdefgh", k=2 * border + 500)))
+    for at in (border - 45, 2 * border - 89, 2 * border + 39):
+        long_text[at:at + 90] = passage
+    texts = ["".join(long_text), "x" + passage[:60] + "y", "z" * 30]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: tuple(r.repeats) for r in without_repeats(docs, 40).collect()}
+    want = plain_removal([t.encode() for t in texts], 40)
+    assert [got[k] for k in range(len(texts))] == want
+    assert want[0][1] >= 270 and want[0][2] == 3
+
+
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string, repeats int")).count() == 0

@@ -18,7 +18,7 @@ from tickwise.sources.tables import read_table
 MULTIPLIER = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(1).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 ANCHOR_SHARE = 0.4  # an anchor's length as a part of the wanted length
-CHUNK = 1 << 21  # bytes looked at together
+CHUNK = 1 << 18  # bytes looked at together
 LARGEST_GROUP = 2_000  # passages that one task compares
 SORTED_TOGETHER = 200_000  # symbols in one suffix array
 
