@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tickwise.operators.bars import window_closes
 from tickwise.operators.decode import decode_ema, decode_ticks
+from tickwise.operators.ema import SEED_SCHEMA, SIGNAL_COLUMNS, ema_signals
 from tickwise.operators.ranking import global_row_number
 from tickwise.plans import dashboard, ema_log, latency, tick_log, ticks
+from tickwise.plans.resume import read_snapshot, write_snapshot
 from tickwise.session import scratch_path
 from tickwise.sources.tables import RECORD_SCHEMA, read_table
 from tickwise.streaming import runs
@@ -121,11 +123,36 @@ def test_resuming_after_a_flush(spark, tmp_path):
     for part in (log.where(F.col("log_offset") <= middle), None, log.where(F.col("log_offset") > middle), None):
         if part is not None:
             part.write.mode("append").parquet(inbox)
-        job.start(spark.readStream.schema(RECORD_SCHEMA).parquet(inbox)).awaitTermination()
+        job.start(spark.readStream.schema(RECORD_SCHEMA).parquet(inbox), runs.shards_of(log)).awaitTermination()
         job.flush()
     assert rows_of(job.published()) == rows_of(ticks.trade_signal_job(spark, base))
 
 
+def test_shards_of_a_symbol_that_arrive_one_by_one(spark, tmp_path):
+    """Each window is published once, from the EMAs of a JSON snapshot on, across a restart."""
+    day, minute = 86_400_000, 60_000
+    log = records(spark, [(k % 2, k, "AB"[k % 3 == 0], f"x,E,{'NaN' if k == 70 else 10 + k % 7},{k}", day + k * minute)
+                          for k in range(80)] + [(1, 80, "A", "x,E,99,999", day + 3 * minute)])
+    seeds = read_snapshot(spark, write_snapshot(
+        spark.createDataFrame([("A", 11.5, 12.25), ("C", 1.0, 2.0)], SEED_SCHEMA), str(tmp_path / "snapshot")))
+    inbox = str(tmp_path / "inbox")
+    job = SignalStreamJob(spark, str(tmp_path / "job"))
+    for shard in (0, 1):
+        log.where(F.col("log_shard") == shard).coalesce(1).write.mode("append").parquet(inbox)
+        job.start(spark.readStream.schema(RECORD_SCHEMA).parquet(inbox), [0, 1], seeds).awaitTermination()
+        assert shard or job.published().count() == 0
+    job.flush()
+    want = ema_signals(ticks.on_time_closes(log), seeds=seeds)
+    assert rows_of(job.published()) == rows_of(want, SIGNAL_COLUMNS)
+    assert job.published().count() == 32
+    advisories = job.published_advisories().select("key", "value", "window_end_ms")
+    assert rows_of(advisories) == rows_of(want.where("advisory is not null").selectExpr(
+        "symbol key", "advisory value", "window_end_ms"))
+    wire = decode_ema(job.published_wire().selectExpr(
+        "0 log_shard", "0L log_offset", "current_timestamp() record_ts", "key symbol_key", "value payload"))
+    assert wire.where("valid").count() == 32
+
+
 def test_unreadable_commits_stop_the_job(spark, tmp_path):
     job = SignalStreamJob(spark, str(tmp_path / "job"))
     os.makedirs(job.store.commit_path)

@@ -2,19 +2,19 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from tests.conftest import data_dir
 from tickwise.plans import ticks
-from tickwise.sources.tables import read_table
 from tickwise.streaming.signal_job import SignalStreamJob
 
 
 def test_reexecuted_batch_is_published_once(spark, tmp_path):
     base = data_dir("sf0.001")
-    records = read_table(spark, base, "tick_records")
+    closed = ticks.trade_signal_job(spark, base).drop("advisory").withColumn("last_record_ms", F.col("window_end_ms"))
     job = SignalStreamJob(spark, str(tmp_path / "job"))
-    job._step(records, 0)
-    job._step(records, 0)  # the same batch again, as after a failure before the checkpoint commit
-    job.flush()
+    job._publish(closed, 0)
+    job._publish(closed, 0)  # the same batch again, as after a failure before the checkpoint commit
     got = sorted(map(repr, job.published().collect()))
     want = sorted(map(repr, ticks.trade_signal_job(spark, base).collect()))
     assert got == want

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.session import checkpoint_root
-from tickwise.sources.tables import RECORD_SCHEMA, read_table_stream
+from tickwise.sources.tables import RECORD_SCHEMA, read_table, read_table_stream
 from tickwise.streaming import consumers as C
 from tickwise.streaming.signal_job import SignalStreamJob
 
@@ -26,11 +26,16 @@ def _stream(spark: SparkSession, base: str, name: str, files_per_trigger: int |
     return read_table_stream(spark, base, name, RECORD_SCHEMA, files_per_trigger)
 
 
+def shards_of(records: DataFrame) -> list[int]:
+    """The shards that a landed log holds: as many as its topic has partitions."""
+    return [row.log_shard for row in records.select("log_shard").distinct().collect()]
+
+
 def run_signal_job(spark: SparkSession, base: str, root: str | None = None, size_minutes: int = 5,
                    grace_ms: int = 1_000, flush: bool = True) -> DataFrame:
     """Run the live signal job over the tick log and return every EMA update it published."""
     job = SignalStreamJob(spark, _root(spark, "signal-job", root), size_minutes, grace_ms)
-    job.start(_stream(spark, base, "tick_records")).awaitTermination()
+    job.start(_stream(spark, base, "tick_records"), shards_of(read_table(spark, base, "tick_records"))).awaitTermination()
     if flush:
         job.flush()
     return job.published()

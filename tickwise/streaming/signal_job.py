@@ -1,24 +1,22 @@
 """The live signal job on Structured Streaming.
 
-Each micro-batch (``foreachBatch``) decodes tick records, judges lateness by
-its shard's stream time, merges accepted ticks into the open windows, closes
-every window whose end plus grace every shard's stream time has passed,
-folds EMAs over the closed windows from each symbol's saved state, and
-publishes EMA updates and advisories keyed by symbol.
-
-State lives in three small tables versioned by batch id (shard stream
-times, open windows, EMA state), written with the outputs into a fresh
-attempt folder and committed together (:class:`BatchStore`).  A batch reads
-the latest committed state before its own id; a batch executed again after a
-failure or a restart writes a new attempt, and readers take the newest
-committed one, so every window is published once.  When the input is
-known complete, :meth:`SignalStreamJob.flush` closes the remaining windows.
-Within a batch records count in offset order, whatever files they come from.
+Two keyed operators hold all state under the stream's own checkpoint: a clock
+per log shard, which drops late ticks, and the open windows and EMAs per
+symbol (:mod:`tickwise.streaming.keyed_state`).  Every expected shard has its
+own watermark and the stream follows the slowest, so a window closes once,
+when each of those shards has passed its end plus grace.
+
+The results of a micro-batch go to a fresh attempt folder each
+(:class:`BatchStore`); of a batch that is executed again, readers take the
+newest committed attempt.  When the input is known complete,
+:meth:`SignalStreamJob.flush` closes the windows that are still open.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,14 +25,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tickwise.functions.parse import epoch_ms
 from tickwise.operators.bars import MINUTE_MS
 from tickwise.operators.decode import valid_ticks
-from tickwise.operators.ema import SEED_SCHEMA, SIGNAL_COLUMNS, ema_signals
-from tickwise.operators.lateness import with_stream_time
+from tickwise.operators.ema import SIGNAL_COLUMNS, ema_signals
+from tickwise.operators.signals import advisory
 from tickwise.plans.ema_log import ema_wire
 from tickwise.streaming.batches import BatchStore
+from tickwise.streaming.keyed_state import BEST_SCHEMA, CLOSE_SCHEMA, ShardClock, SymbolSignals
 
-_SHARDS = "log_shard INT, stream_time_ms BIGINT"
-_OPEN = ("symbol STRING, window_start_ms BIGINT, "
-         "w STRUCT<neg_t: BIGINT, tie0: INT, tie1: BIGINT, price: DOUBLE>, last_record_ms BIGINT")
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class SignalStreamJob:
@@ -52,84 +50,74 @@ class SignalStreamJob:
         self.flushed = BatchStore(spark, os.path.join(root, "flushed"))
         self.checkpoint = os.path.join(root, "checkpoint")
 
-    # -- one step -------------------------------------------------------
-    def _step(self, batch: DataFrame, batch_id: int, flush: bool = False) -> None:
-        store = self.store
-        prev = store.latest(before=batch_id + 1 if flush else batch_id)
-        attempt = store.new_attempt()
-        shards = store.read("shards", _SHARDS, prev)
-        open_w = store.read("open", _OPEN, prev)
-        ema_state = store.read("ema_state", SEED_SCHEMA, prev)
-
-        ticks = valid_ticks(batch).withColumn("record_ms", epoch_ms(F.col("record_ts")))
-        timed = with_stream_time(ticks).join(
-            F.broadcast(shards.withColumnRenamed("stream_time_ms", "_prior")), "log_shard", "left")
-        timed = timed.withColumn("stream_time_ms", F.greatest("stream_time_ms", "_prior"))
-        end = F.col("record_ms") - F.pmod("record_ms", F.lit(self.size_ms)) + F.lit(self.size_ms)
-        accepted = timed.filter(end + F.lit(self.grace_ms) > F.col("stream_time_ms")).persist()
-
-        batch_shards = ticks.groupBy("log_shard").agg(F.max("record_ms").alias("_b"))
-        new_shards = (shards.join(batch_shards, "log_shard", "full")
-                      .select("log_shard", F.greatest("stream_time_ms", "_b").alias("stream_time_ms"))).persist()
-
-        win = F.min(F.struct(F.bitwise_not("trade_time_ms").alias("neg_t"), F.col("log_shard").alias("tie0"),
-                             F.col("log_offset").alias("tie1"), F.col("price").alias("price")))
-        fresh = (accepted.withColumn("window_start_ms", F.col("record_ms") - F.pmod("record_ms", F.lit(self.size_ms)))
-                 .groupBy("symbol", "window_start_ms").agg(win.alias("w"), F.max("record_ms").alias("last_record_ms")))
-        merged = (open_w.unionByName(fresh).groupBy("symbol", "window_start_ms")
-                  .agg(F.min("w").alias("w"), F.max("last_record_ms").alias("last_record_ms"))).persist()
-
-        if flush:
-            due = F.lit(True)
-        else:
-            threshold = new_shards.agg(F.min("stream_time_ms")).first()[0]
-            due = F.lit(False) if threshold is None else (
-                F.col("window_start_ms") + F.lit(self.size_ms + self.grace_ms) <= F.lit(threshold))
-        closes = merged.filter(due).select(
-            "symbol", "window_start_ms", (F.col("window_start_ms") + F.lit(self.size_ms)).alias("window_end_ms"),
-            F.col("w.price").alias("close_price"), "last_record_ms")
-        signals = ema_signals(closes, seeds=ema_state).persist()
-        if flush:  # results only: later batches go on from the windows that are still open
-            store = self.flushed
+    def signals(self, records: DataFrame, shards: Iterable[int], seeds: DataFrame | None = None) -> DataFrame:
+        """Closed windows with their EMAs, as a stream.
 
+        Windows wait for every shard in ``shards``; records of other shards count, but nothing waits for them.
+        A shard that has shown nothing yet stands at the start of 1970, so record times must lie after it.
+        ``seeds`` (symbol, ema_short, ema_long) gives the EMAs to go on from when the stream first starts.
+        """
+        shards = sorted(set(shards))
+        ticks = valid_ticks(records).withColumn("record_ms", epoch_ms(F.col("record_ts")))
+        delay = f"{self.size_ms + self.grace_ms} milliseconds"
+        clocked = [ticks.where(F.col("log_shard") == k).withWatermark("record_ts", delay) for k in shards]
+        every = reduce(DataFrame.union, [*clocked, ticks.where(~F.col("log_shard").isin(shards))])
+        best = every.select("log_shard", "log_offset", "record_ts", "record_ms", "symbol", "price", "trade_time_ms").groupBy(
+            "log_shard").transformWithStateInPandas(
+                ShardClock(self.size_ms, self.grace_ms), BEST_SCHEMA, "Append", "EventTime",
+                eventTimeColumnName="record_ts")
+        closed = best.groupBy("symbol").transformWithState(
+            SymbolSignals(self.size_ms), CLOSE_SCHEMA, "Append", "EventTime",
+            initialState=None if seeds is None else seeds.groupBy("symbol"))
+        return closed.select(*(F.coalesce(name, F.lit(float("nan"))).alias(name) if kind == "double" else name
+                               for name, kind in closed.dtypes))
+
+    def _publish(self, closed: DataFrame, batch_id: int, store: BatchStore | None = None) -> None:
+        store = store or self.store
+        attempt = store.new_attempt()
+        signals = closed.withColumn("advisory", advisory()).persist()
         store.write(signals.select(*SIGNAL_COLUMNS), self.ema_stream, batch_id, attempt)
         store.write(signals.filter(F.col("advisory").isNotNull())
                     .select(F.col("symbol").alias("key"), F.col("advisory").alias("value"), "window_end_ms"),
                     self.advisory_stream, batch_id, attempt)
-        store.write(ema_wire(signals.join(closes.select("symbol", "window_start_ms", "last_record_ms"),
-                                          ["symbol", "window_start_ms"])), self.wire_stream, batch_id, attempt)
-
-        last = (signals.groupBy("symbol")
-                .agg(F.max_by(F.struct("ema_short", "ema_long"), "window_start_ms").alias("s"))
-                .select("symbol", "s.ema_short", "s.ema_long"))
-        if not flush:
-            store.write(new_shards, "shards", batch_id, attempt)
-            store.write(merged.filter(~due), "open", batch_id, attempt)
-            store.write(ema_state.join(last, "symbol", "left_anti").unionByName(last), "ema_state", batch_id, attempt)
+        store.write(ema_wire(signals), self.wire_stream, batch_id, attempt)
         store.commit(batch_id, attempt)
-        for df in (accepted, new_shards, merged, signals):
-            df.unpersist()
-
-    # -- driving ---------------------------------------------------------
-    def start(self, ticks: DataFrame, available_now: bool = True,
-              processing_time: str | None = None) -> StreamingQuery:
-        """Start the job on a streaming DataFrame of tick records."""
-        writer = ticks.writeStream.foreachBatch(lambda df, bid: self._step(df, bid)).option(
+        signals.unpersist()
+
+    def start(self, ticks: DataFrame, shards: Iterable[int], seeds: DataFrame | None = None,
+              available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+        """Start the job, or go on from its checkpoint, on a streaming DataFrame of tick records.
+
+        For ``shards`` and ``seeds`` see :meth:`signals`.
+        """
+        writer = self.signals(ticks, shards, seeds).writeStream.foreachBatch(self._publish).option(
             "checkpointLocation", self.checkpoint)
         writer = writer.trigger(availableNow=True) if available_now or not processing_time else writer.trigger(
             processingTime=processing_time)
-        return writer.start()
+        before = self.spark.conf.get(_PROVIDER)
+        self.spark.conf.set(_PROVIDER, _ROCKSDB)  # a starting query takes the session's settings with it
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_PROVIDER, before)
 
     def flush(self) -> None:
         """Close every open window for now: the input is complete (end of session).
 
-        If more input comes after all, the job resumes from the state before the
-        flush, and what it publishes then takes the place of the flushed windows.
+        The stream's state is only read.  If more input comes after all, the job goes on from it, and what it
+        publishes then takes the place of the flushed windows.
         """
         latest = self.store.latest()
-        empty = self.spark.createDataFrame([], "log_shard INT, log_offset BIGINT, record_ts TIMESTAMP, "
-                                               "symbol_key STRING, payload STRING, received_ts TIMESTAMP")
-        self._step(empty, -1 if latest is None else latest[0], flush=True)
+        if latest is None:
+            return
+        state = self.spark.read.format("statestore").option("operatorId", 0).option("stateVarName", "signals").load(
+            self.checkpoint).select("key.symbol", "value.*")
+        windows = state.select("symbol", F.explode("open").alias("w")).select(
+            "symbol", "w.window_start_ms", (F.col("w.window_start_ms") + self.size_ms).alias("window_end_ms"),
+            F.col("w.price").alias("close_price"), "w.last_record_ms")
+        signals = ema_signals(windows, seeds=state.select("symbol", "ema_short", "ema_long")).drop("advisory")
+        self._publish(signals.join(windows.select("symbol", "window_start_ms", "last_record_ms"),
+                                   ["symbol", "window_start_ms"]), latest[0], self.flushed)
 
     def _published(self, table: str) -> DataFrame:
         """Committed batches and the last flush, unless a batch came after it."""
