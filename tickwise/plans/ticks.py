@@ -10,6 +10,7 @@ from tickwise.operators.bars import CLOSE_COLUMNS, MINUTE_MS, multi_size_closes,
 from tickwise.operators.decode import TICK_COLUMNS, decode_ticks, valid_ticks
 from tickwise.operators.ema import SIGNAL_COLUMNS, ema_signals
 from tickwise.operators.lateness import DEFAULT_BLOCK, flag_late
+from tickwise.operators.positions import positions
 from tickwise.sources.tables import one_per_record, read_table
 
 WINDOW_MS = 5 * MINUTE_MS
@@ -73,6 +74,11 @@ def batch_signals(spark: SparkSession, base: str, size_minutes: int = 5) -> Data
     return ema_signals(closes)
 
 
+def signal_backtest(spark: SparkSession, base: str, size_minutes: int = 5) -> DataFrame:
+    """Would following the advisories have paid?  Every position they open over the whole log, with its return."""
+    return positions(batch_signals(spark, base, size_minutes))
+
+
 def on_time_closes(records: DataFrame, size_ms: int = WINDOW_MS, grace_ms: int = GRACE_MS,
                    block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Closes of the ticks the live job accepts (late ticks dropped)."""
