@@ -1,10 +1,11 @@
+import math
 import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tickwise.llm.url_filter import RULES, filter_urls
+from tickwise.llm.url_filter import LONGEST, RULES, character_model, filter_urls, with_ratio
 from tickwise.llm.vector_search import nearest_by_product, threshold_search, whole_steps
 
 
@@ -39,6 +40,46 @@ def test_rules_and_models(spark):
     assert {r.ratio for r in filter_urls(pages.where("url is null or url = ''")).collect()} == {0.0}
 
 
+def test_columns_with_inner_names_keep_their_values(spark):
+    names = ["matched", "rated_url", "rated_sum", "number", "ahead", "own"]
+    pages = spark.createDataFrame([(f"http://{k % 7}.com/{t}/{k}", *(f"{n}{k}" for n in names)) for k in range(20)
+                                   for t in ("fr", "de", "x")], ", ".join(f"{n} string" for n in ["url", *names]))
+    assert sorted(filter_urls(pages).select(pages.columns).collect()) == sorted(pages.collect())
+
+
+def plain_ratio(url, labelled, weight=8.0):
+    """Mean over a URL's characters of the log-ratio of their chances, each in its longest context seen."""
+    counts = {}
+    for other, allowed in labelled:
+        for at in range(len(other)):
+            for end in range(at, min(at + LONGEST, len(other)) + 1):
+                counts.setdefault(other[at:end], [0, 0])[not allowed] += 1
+
+    def chance(gram, side):
+        if not gram:
+            return 1 / 128
+        return (counts[gram][side] + weight * chance(gram[1:], side)) / (counts[gram[:-1]][side] + weight)
+
+    total = 0.0
+    for at in range(len(url)):
+        for end in range(at + 1, min(at + LONGEST, len(url)) + 1):
+            gram = url[at:end]
+            if gram in counts:
+                total += math.log(chance(gram, 0) / chance(gram, 1))
+                total -= math.log(chance(gram[1:], 0) / chance(gram[1:], 1))
+    return total / max(len(url), 1)
+
+
+def test_ratio_equals_plain_models(spark):
+    rnd = random.Random(5)
+    labelled = [("".join(rnd.choices("ab/é", k=rnd.randint(1, 14))), rnd.random() < 0.5) for _ in range(60)]
+    urls = ["".join(rnd.choices("abc/é", k=rnd.randint(0, 14))) for _ in range(40)] + [labelled[0][0]] * 2
+    model = character_model(spark.createDataFrame(labelled, "url string, allowed boolean"))
+    got = with_ratio(spark.createDataFrame([(u,) for u in urls], "url string"), model).collect()
+    assert len(got) == len(urls)
+    assert all(abs(r.ratio - plain_ratio(r.url, labelled)) < 1e-4 for r in got)
+
+
 def test_models_tell_digits_and_rare_characters_apart(spark):
     rnd = random.Random(3)
     rules = (("allow", "a.org", "/en/2"), ("block", "a.org", "/en/1"), ("allow", "b.org", "/x/é"), ("block", "b.org", "/x/ü"))

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.common import saved
+from tickwise.llm.common import saved, shuffle_partitions
 from tickwise.sources.tables import read_table
 
 RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
@@ -38,12 +38,16 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> Column:
     return found
 
 
-def with_grams(urls: DataFrame) -> DataFrame:
-    """A row ``gram`` for each sequence of 0 to ``LONGEST`` characters at each place of the column ``url``."""
-    ahead = F.regexp_extract_all("url", F.lit(rf"(?=([\s\S]{{1,{LONGEST}}}))[\s\S]"), F.lit(1))
-    return urls.withColumn("ahead", F.explode(ahead)).withColumn(
-        "size", F.explode(F.sequence(F.lit(0), F.length("ahead")))).withColumn(
-        "gram", F.substr("ahead", F.lit(1), F.col("size"))).drop("ahead", "size")
+def with_windows(urls: DataFrame) -> DataFrame:
+    """A row ``ahead`` for each place of the column ``url``: the up to ``LONGEST`` characters from there on."""
+    return urls.withColumn("ahead", F.explode(F.regexp_extract_all(
+        "url", F.lit(rf"(?=([\s\S]{{1,{LONGEST}}}))[\s\S]"), F.lit(1))))
+
+
+def with_grams(windows: DataFrame) -> DataFrame:
+    """A row ``gram`` for each beginning of the column ``ahead``, from none of its characters to all."""
+    return windows.withColumn("size", F.explode(F.sequence(F.lit(0), F.length("ahead")))).withColumn(
+        "gram", F.substr("ahead", F.lit(1), F.col("size"))).drop("size")
 
 
 def character_model(labelled: DataFrame, weight: float = 8.0) -> DataFrame:
@@ -53,7 +57,7 @@ def character_model(labelled: DataFrame, weight: float = 8.0) -> DataFrame:
     context, down to equal chances, so each context counts as far as it was seen.  ``added`` is the difference that
     the longer context makes, in whole millionths, so sums do not depend on their order.
     """
-    counts = saved(with_grams(labelled).groupBy("gram").agg(
+    counts = saved(with_grams(with_windows(labelled)).groupBy("gram").agg(
         F.sum(F.col("allowed").cast("long")).alias("accepted"),
         F.sum((~F.col("allowed")).cast("long")).alias("rejected")), "url-grams")
     contexts = counts.toDF("context", "all_accepted", "all_rejected")
@@ -79,8 +83,16 @@ def with_ratio(urls: DataFrame, model: DataFrame) -> DataFrame:
 
     It is 0 for a null or empty URL.
     """
-    rated = with_grams(urls.select("url").distinct()).join(model, "gram").groupBy(F.col("url").alias("rated_url")).agg(
-        F.sum("added").alias("rated_sum"))
+    spark = urls.sparkSession
+    # Long URLs stay behind: their many places carry a number, written first so that it holds when a task is repeated.
+    numbered = saved(urls.select("url").where("url <> ''").repartition(shuffle_partitions(spark), "url").distinct(
+        ).withColumn("number", F.monotonically_increasing_id()), "url-numbers")
+    places = with_windows(numbered).select("number", "ahead")
+    # URLs share most of their windows, so each different one is looked up once.
+    windows = with_grams(places.select("ahead").distinct()).join(model, "gram").groupBy("ahead").agg(
+        F.sum("added").alias("window_sum"))
+    sums = places.join(windows, "ahead").groupBy("number").agg(F.sum("window_sum").alias("rated_sum"))
+    rated = numbered.join(sums, "number").select(F.col("url").alias("rated_url"), "rated_sum")
     return urls.join(rated, F.col("url") == F.col("rated_url"), "left").withColumn("ratio", F.coalesce(
         F.col("rated_sum") / 1e6 / F.length("url"), F.lit(0.0))).drop("rated_url", "rated_sum")
 
@@ -109,8 +121,10 @@ def filter_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     host and path and ratio 0; repeated rows are judged alike; if the rules decide no URL, the threshold is 0; an
     empty table stays empty.  Columns of ``pages`` with the names of the added ones are replaced.
     """
+    added = ("host", "path", "rule", "ratio", "verdict")
     host, path = host_and_path(F.col("url"))
-    ruled = pages.withColumns({"host": host, "path": path}).withColumn(
+    own = F.struct(*(name for name in pages.columns if name not in added)).alias("own")
+    ruled = pages.select("url", own, host.alias("host"), path.alias("path")).withColumn(
         "matched", matching_rule(F.col("host"), F.col("path"), rules))
     labelled = saved(ruled.where("matched is not null").select(
         "url", (F.col("matched.verdict") == "allow").alias("allowed"),
@@ -118,9 +132,8 @@ def filter_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     model = character_model(labelled.where("not kept_back"))
     threshold = saved(calibrated_threshold(with_ratio(labelled.where("kept_back"), model)), "url-threshold")
     judged = with_ratio(ruled, model)
-    return judged.withColumn("rule", F.col("matched.rule")).withColumn("verdict", F.coalesce(
-        "matched.verdict", F.when(F.col("ratio") >= threshold.scalar(), "allow").otherwise("block"))).drop(
-        "matched")
+    return judged.select("own.*", "host", "path", F.col("matched.rule").alias("rule"), "ratio", F.coalesce(
+        "matched.verdict", F.when(F.col("ratio") >= threshold.scalar(), "allow").otherwise("block")).alias("verdict"))
 
 
 def judged_urls(spark: SparkSession, base: str) -> DataFrame:
