@@ -22,14 +22,16 @@ def window_start(ms: F.Column, size_ms: int) -> F.Column:
     return ms - F.pmod(ms, F.lit(size_ms))
 
 
-def _winner(order_time: str, price: str, tie_cols: tuple[str, ...]) -> F.Column:
+def winner(order_time: str = "trade_time_ms", price: str = "price",
+           tie_cols: tuple[str, ...] = ("log_shard", "log_offset"), kept: F.Column | None = None) -> F.Column:
+    """Aggregate struct of the tick that gives a window its close, with ``price``; of the ``kept`` ticks if given."""
     # Greatest order_time wins; among equals the smallest tie columns win.
     # A min over (NOT time, ties..., price), which unlike a minus sign can't overflow, expresses both and works for
     # string tie columns such as file names.
     fields = [F.bitwise_not(order_time).alias("neg_t")]
     fields += [F.col(c).alias(f"tie{i}") for i, c in enumerate(tie_cols)]
     fields.append(F.col(price).alias("price"))
-    return F.min(F.struct(*fields))
+    return F.min(F.struct(*fields) if kept is None else F.when(kept, F.struct(*fields)))
 
 
 def window_closes(ticks: DataFrame, size_ms: int = 5 * MINUTE_MS, time_col: str = "record_ms",
@@ -41,7 +43,7 @@ def window_closes(ticks: DataFrame, size_ms: int = 5 * MINUTE_MS, time_col: str
     ``order_time``, ``price`` and the tie columns.  Copies of one record do
     not change the result, so no de-duplication is needed before this.
     """
-    win = _winner(order_time, price, tie_cols)
+    win = winner(order_time, price, tie_cols)
     bars = (ticks
             .withColumn("window_start_ms", window_start(F.col(time_col), size_ms))
             .groupBy("symbol", "window_start_ms")

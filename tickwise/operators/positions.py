@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def last_finite_close() -> Column:
+    """(window_end_ms, close_price) of the symbol's last window with a finite close, over all its rows."""
+    finite = F.abs("close_price") < F.lit(float("inf"))  # NaN counts as greater than infinity
+    return F.max(F.when(finite, F.struct("window_end_ms", "close_price"))).over(Window.partitionBy("symbol"))
+
+
 def positions(signals: DataFrame) -> DataFrame:
     """One row per position over ``signals`` (symbol, window_start_ms, window_end_ms, close_price, advisory).
 
@@ -13,23 +19,26 @@ def positions(signals: DataFrame) -> DataFrame:
     closes it.  A position that is never sold is valued at the symbol's last finite close.  Costs are ignored, and
     an entry price of 0 has no return.
     """
-    mark = F.struct("window_end_ms", "close_price")
-    in_time = Window.partitionBy("symbol").orderBy("window_start_ms")
-    finite = F.abs("close_price") < F.lit(float("inf"))  # NaN counts as greater than infinity
-    acting = (signals.withColumn("last", F.max(F.when(finite, mark)).over(Window.partitionBy("symbol")))
-              .filter(F.col("advisory").isNotNull())
-              .withColumn("before", F.lag("advisory").over(in_time))
+    return advised_positions(signals.withColumn("last", last_finite_close()).filter(F.col("advisory").isNotNull()))
+
+
+def advised_positions(advised: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """``positions`` from the rows with an advisory alone, which carry ``last``; apart for each value of ``keys``."""
+    in_time = Window.partitionBy(*keys, "symbol").orderBy("window_start_ms")
+    acting = (advised.withColumn("before", F.lag("advisory").over(in_time))
               .filter(F.col("before").isNull() | (F.col("before") != F.col("advisory"))))
-    opened = acting.withColumn("sold", F.lead(mark).over(in_time)).filter(F.col("advisory") == "BUY")
+    opened = acting.withColumn("sold", F.lead(F.struct("window_end_ms", "close_price")).over(in_time)).filter(
+        F.col("advisory") == "BUY")
     out = F.coalesce("sold", "last")
     entry, leave = F.col("close_price"), out["close_price"]
     return opened.select(
-        "symbol", F.col("window_end_ms").alias("entry_ms"), out["window_end_ms"].alias("exit_ms"),
+        *keys, "symbol", F.col("window_end_ms").alias("entry_ms"), out["window_end_ms"].alias("exit_ms"),
         entry.alias("entry_price"), leave.alias("exit_price"), F.col("sold").isNotNull().alias("closed"),
         F.when(entry != 0, (leave - entry) / entry * 100).alias("return_pct"))
 
 
-def position_summary(held: DataFrame) -> DataFrame:
-    """Number of positions, winners and mean return over all symbols, in one row."""
-    return held.agg(F.count("*").alias("positions"), F.count_if(F.col("return_pct") > 0).alias("winners"),
-                    F.avg("return_pct").alias("mean_return_pct"))
+def position_summary(held: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Number of positions, winners and mean return over all symbols: one row, or one for each value of ``keys``."""
+    return held.groupBy(*keys).agg(
+        F.count("*").alias("positions"), F.count_if(F.col("return_pct") > 0).alias("winners"),
+        F.avg("return_pct").alias("mean_return_pct"))

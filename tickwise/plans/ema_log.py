@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.doubles import double_text
 from tickwise.operators.decode import EMA_COLUMNS, decode_ema, valid_ema
+from tickwise.operators.joins import small_side
 from tickwise.operators.ranking import global_row_number
 from tickwise.operators.signals import advisory
 from tickwise.sources.tables import one_per_record, read_table
@@ -131,3 +132,28 @@ def symbol_ema_arrays(spark: SparkSession, base: str) -> DataFrame:
     arrays = ema.groupBy("symbol").agg(F.sort_array(F.collect_list(point)).alias("pts"))
     return arrays.select("symbol", F.transform("pts", lambda p: F.struct(
         p["time_ms"].alias("time_ms"), p["ema38"].alias("ema38"), p["ema100"].alias("ema100"))).alias("points"))
+
+
+def signal_latency_by_symbol(spark: SparkSession, base: str, bucket_ms: int = 1_024) -> DataFrame:
+    """Per symbol, mean and 99th percentile (nearest rank) of the delay from window end to EMA update: the slow keys.
+
+    Updates are counted by delay.  Running totals over buckets of delays find the bucket that holds the percentile,
+    and those over the at most ``bucket_ms`` delays in it find the value, so no task sorts a symbol's updates.
+    """
+    delays = small_side(
+        valid_ema_records(spark, base).filter(F.col("symbol").isNotNull())
+        .select("symbol", (F.col("updated_ms") - F.col("window_end_ms")).alias("delay"))
+        .groupBy("symbol", "delay").agg(F.count("*").alias("n"))
+        .withColumn("bucket", F.floor(F.col("delay") / bucket_ms)))
+    whole = Window.partitionBy("symbol")
+    buckets = delays.groupBy("symbol", "bucket").agg(
+        F.sum("n").alias("inside"), F.sum(F.col("delay").cast("double") * F.col("n")).alias("total"))
+    placed = buckets.select(
+        "symbol", "bucket", "inside", F.sum("inside").over(whole).alias("updates"), F.sum("total").over(whole).alias("total"),
+        (F.sum("inside").over(whole.orderBy("bucket")) - F.col("inside")).alias("below"))
+    rank = F.col("updates") - F.floor(F.col("updates") / 100)
+    holding = placed.filter((F.col("below") < rank) & (rank <= F.col("below") + F.col("inside")))
+    reached = F.col("below") + F.sum("n").over(whole.orderBy("delay"))
+    return (delays.join(holding, ["symbol", "bucket"]).withColumn("reached", reached).filter(F.col("reached") >= rank)
+            .groupBy("symbol", "updates", (F.col("total") / F.col("updates")).alias("mean_ms"))
+            .agg(F.min("delay").alias("p99_ms")))

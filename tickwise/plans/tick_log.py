@@ -121,3 +121,24 @@ def tick_ema(spark: SparkSession, base: str, partitions: int | None = None,
     return segmented_ema(ticks, "symbol", ["record_ts", "log_shard", "log_offset"], "price",
                          OFFLINE_ALPHA_SHORT, OFFLINE_ALPHA_LONG,
                          carry=["log_shard", "log_offset", "symbol", "price"], partitions=partitions)
+
+
+def tick_log_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Per shard: is the landed tick log whole?  Missing offsets, copies, producer resends and undecodable records.
+
+    A resend repeats key and payload of a record with a lower offset of the same shard.  Records are counted by
+    offset first and by content then, both with partial sums, so a payload sent very often stays spread.
+    """
+    rows = decode_ticks(tick_records(spark, base), keep=("payload",))
+    records = rows.groupBy("log_shard", "log_offset", "symbol", "payload", "valid").agg(F.count("*").alias("landed"))
+    contents = records.groupBy("log_shard", "symbol", "payload", "valid").agg(
+        F.sum("landed").alias("landed"), F.count("*").alias("records"), F.min("log_offset").alias("first"),
+        F.max("log_offset").alias("last"))
+    keyed = F.col("symbol").isNotNull() & F.col("payload").isNotNull()
+    shards = contents.groupBy("log_shard").agg(
+        F.sum("landed").alias("landed_rows"), F.sum("records").alias("records"), F.min("first").alias("first_offset"),
+        F.max("last").alias("last_offset"), F.sum(F.when(F.col("valid"), 0).otherwise(F.col("records"))).alias(
+            "undecodable"), F.sum(F.when(keyed, F.col("records") - 1).otherwise(0)).alias("resends"))
+    missing = F.col("last_offset") - F.col("first_offset") + 1 - F.col("records")
+    return shards.select("log_shard", "landed_rows", "records", "first_offset", "last_offset",
+                         missing.alias("missing_offsets"), "undecodable", "resends")
