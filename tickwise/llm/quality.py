@@ -129,19 +129,20 @@ def _step(score: Column) -> Column:
     return (F.greatest(F.lit(-10), F.least(F.lit(10), F.round(score))) + 10).cast("int")
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, exchanges: int = 2) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, exchanges: int = 2, most_labels: int = 200_000) -> DataFrame:
     """Add ``quality`` (0 to 1) and ``is_good`` (quality at least a half) to ``docs``.
 
     ``docs`` has doc_id, text, lang, source and n_chars; ``labels`` has doc_id and quality (0 or 1).  All documents
-    take part in the exchanges.  Nulls are values of their own (a null text: an empty one); repeated rows score
+    take part in the exchanges.  Of the labels at most ``most_labels`` are learnt from, chosen by a hash of doc_id, so
+    that they fit into every task and the documents' features are never shuffled.  Nulls are values of their own (a null text: an empty one); repeated rows score
     alike; without labels every document scores a half and is good; an empty table stays empty.
     """
     text = whole_text()
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
-        (F.max("quality") == 1).alias("good"))
+        (F.max("quality") == 1).alias("good")).orderBy(F.xxhash64("doc_id", F.lit("label")), "doc_id").limit(most_labels)
     rows = saved(docs.select("doc_id", F.col("source").cast("string"), text_view(text).alias("text_codes"), word_view(
         text).alias("word_codes"), page_view(text).alias("page_codes")).join(
-        known, "doc_id", "left").withColumn("kept_back", F.col("good").isNotNull() & (
+        F.broadcast(known), "doc_id", "left").withColumn("kept_back", F.col("good").isNotNull() & (
             F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0)), "quality-features")
     training = rated = pages = rows.where("not kept_back")
     by_text = by_page = F.lit(None).cast("boolean")
@@ -171,7 +172,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, exchanges: int = 2) -> Dat
 
 def without_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents judged poor."""
-    added = {"quality", "is_good"}
+    added = {"quality", "is_good", "word_codes", "source_odds", "rated_source"}
     own = F.struct(*docs.columns).alias("own") if added & set(docs.columns) else None
     if own is None:
         return score_quality(docs, labels).where("is_good").select(docs.columns)
