@@ -56,6 +56,12 @@ def test_close_pairs_are_all_pairs_within_the_distance_once(spark):
     assert segments(4) == [(0, 21), (21, 21), (42, 22)]
 
 
+def test_the_fingerprint_index_is_not_broadcast(spark):
+    prints = spark.createDataFrame([(1,), (3,)], "bits long")
+    plan = close_pairs(prints, 4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(0, 40)] + [(100, k) for k in range(50, 60)] + [(7, 7), (200, 201), (201, 200)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "node long, other long"))

@@ -76,7 +76,8 @@ def close_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
         bit = F.when(own == 0, low).otherwise(low + F.length(F.bin(own)) - 1)
         first = F.when(F.bit_count(own) <= 1, bit) if first is None else F.when(
             F.bit_count(own) <= 1, bit).otherwise(first)
-    return index.withColumnRenamed("bits", "node").join(
+    # The index is many times its source, by whose size Spark would choose to broadcast it.
+    return index.withColumnRenamed("bits", "node").hint("merge").join(
         index.select(F.col("bits").alias("other"), F.col("left_out").alias("left_out_2"),
                      F.col("rest").alias("rest_2")),
         (F.col("left_out") == F.col("left_out_2")) & (F.col("rest") == F.col("rest_2"))
