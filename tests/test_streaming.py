@@ -1,11 +1,14 @@
 """The live job's batches are idempotent: a re-executed batch is read once and nothing is deleted."""
 
 import os
+from types import SimpleNamespace
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tickwise.plans import ticks
+from tickwise.streaming.keyed_state import SymbolSignals
 from tickwise.streaming.signal_job import SignalStreamJob
 
 
@@ -32,3 +35,21 @@ def test_stream_consumers_equal_batch(spark):
         got = streamed(spark, base)
         want = batch(spark, base)
         assert sorted(map(repr, got.select(*want.columns).collect())) == sorted(map(repr, want.collect()))
+
+
+def test_due_windows_close_together():
+    """However many windows are due, a symbol's state is written once for them and one timer is enough."""
+    timers, writes = [], []
+    state = SimpleNamespace(get=lambda: writes[-1] if writes else None, update=writes.append)
+    signals = SymbolSignals(10)
+    signals.init(SimpleNamespace(getValueState=lambda *_: state, registerTimer=timers.append))
+    ticks = [Row(window_start_ms=start, trade_time_ms=start, log_shard=0, log_offset=start, price=float(start),
+                 last_record_ms=start) for start in range(1000, 0, -10)]
+    assert list(signals.handleInputRows(("A",), iter(ticks), None)) == []
+    assert timers == [10] and len(writes) == 1
+    at = SimpleNamespace(getCurrentWatermarkInMs=lambda: 905)
+    closed = list(signals.handleExpiredTimer(("A",), at, SimpleNamespace(getExpiryTimeInMs=lambda: 10)))
+    assert [r.window_start_ms for r in closed] == list(range(10, 901, 10))
+    assert [r.prev_short for r in closed] == [0.0, *(r.ema_short for r in closed[:-1])]
+    assert timers == [10, 910] and len(writes) == 2
+    assert [w[0] for w in writes[-1][3]] == list(range(910, 1001, 10))

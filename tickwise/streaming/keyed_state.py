@@ -60,8 +60,9 @@ class ShardClock(StatefulProcessor):
 class SymbolSignals(StatefulProcessor):
     """Closes a symbol's windows in order of time, each once, and folds its EMAs over the closes.
 
-    A window's timer is its start, and the watermark trails the slowest shard by a window and the grace.  State: both
-    EMAs, the last closed window and the best tick of each open one.
+    A window is due when the watermark, which trails the slowest shard by a window and the grace, reaches its start.
+    Only the first open window needs a timer: it closes all that are due together, so that the state is written once
+    for them.  State: both EMAs, the last closed window and the best tick of each open one.
     """
 
     def __init__(self, size_ms: int):
@@ -77,6 +78,7 @@ class SymbolSignals(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues):
         short, long, closed, kept = self.state.get() or (0.0, 0.0, None, [])
         windows = {w[0]: tuple(w) for w in kept}
+        first = min(windows, default=None)
         for r in rows:
             start = r.window_start_ms
             if closed is not None and start <= closed:
@@ -84,25 +86,31 @@ class SymbolSignals(StatefulProcessor):
             new = (start, r.trade_time_ms, r.log_shard, r.log_offset, number(r.price), r.last_record_ms)
             old = windows.get(start)
             if old is None:
-                self.handle.registerTimer(start)
                 windows[start] = new
             else:
                 best = min(old, new, key=lambda w: (-w[1], w[2], w[3]))
                 windows[start] = (*best[:5], max(old[5], new[5]))
+        if windows and min(windows) != first:
+            self.handle.registerTimer(min(windows))
         self.state.update((short, long, closed, list(windows.values())))
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
         short, long, closed, kept = self.state.get()
-        due = expiredTimerInfo.getExpiryTimeInMs()
-        for start, _, _, _, price, last in sorted((tuple(w) for w in kept if w[0] <= due), key=lambda w: w[0]):
+        windows, now = sorted((tuple(w) for w in kept), key=lambda w: w[0]), timerValues.getCurrentWatermarkInMs()
+        due = [w for w in windows if w[0] <= now]
+        if not due:
+            return
+        for start, _, _, _, price, last in due:
             before = short, long
             short = short * (1.0 - LIVE_ALPHA_SHORT) + price * LIVE_ALPHA_SHORT
             long = long * (1.0 - LIVE_ALPHA_LONG) + price * LIVE_ALPHA_LONG
             closed = start
             yield Row(symbol=key[0], window_start_ms=start, window_end_ms=start + self.size_ms, close_price=price,
                       ema_short=short, prev_short=before[0], ema_long=long, prev_long=before[1], last_record_ms=last)
-        self.state.update((short, long, closed, [tuple(w) for w in kept if w[0] > due]))
+        if len(windows) > len(due):
+            self.handle.registerTimer(windows[len(due)][0])
+        self.state.update((short, long, closed, windows[len(due):]))
 
     def close(self):
         pass
