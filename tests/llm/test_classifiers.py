@@ -44,6 +44,16 @@ def test_odd_rows_keep_their_columns(spark):
     assert without_toxic(docs, labels.limit(0)).count() == without_poor(docs, labels.limit(0)).count() == len(rows)
 
 
+def test_toxicity_learns_from_the_end_of_long_texts(spark):
+    rnd = random.Random(8)
+    # Made-up texts: only the last word of a long one tells its label.
+    rows = [(k, " ".join(rnd.choices(["river", "stone", "light", "green"], k=4_100)) + (" zounds" if k % 2 else " thanks"), "en")
+            for k in range(160)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(160)], "doc_id long, toxic int")
+    assert {r.doc_id for r in score_toxicity(docs, labels).where("is_toxic").collect()} == set(range(1, 160, 2))
+
+
 def test_quality_by_words_and_by_many_sources(spark):
     rnd = random.Random(6)
     words = {1: ["river", "stone", "light", "green", "walks"], 0: ["cheap", "offer", "deals", "today", "click"]}

@@ -123,12 +123,11 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
-def train(docs: DataFrame, labels: DataFrame, max_examples: int = 6_000,
-          max_words: int = 4_000) -> tuple[TextConvolution, dict, float]:
-    """Fit on at most ``max_examples`` labelled documents outside the held-out quarter, chosen by hash.
+def train(docs: DataFrame, labels: DataFrame, max_examples: int = 6_000) -> tuple[TextConvolution, dict, float]:
+    """Fit on the whole texts of at most ``max_examples`` labelled documents outside the held-out quarter, by hash.
 
-    Training looks at up to ``max_words`` words of each; scoring always reads whole texts.  A fifth of the
-    examples sets the decision thresholds instead: (model, threshold by language, threshold for the others).
+    A fifth of the examples sets the decision thresholds instead: (model, threshold by language, threshold for the
+    others).
     """
     model = TextConvolution()
     chosen = labels.where("toxic is not null and doc_id is not null").where(~is_held_out(F.col("doc_id"))).select(
@@ -143,7 +142,7 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = 6_000,
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
                 [batch["toxic"], batch["lang"],
-                 pa.array([codes(text)[:max_words].tobytes() for text in batch["text"].to_pylist()], pa.binary())],
+                 pa.array([codes(text).tobytes() for text in batch["text"].to_pylist()], pa.binary())],
                 ["toxic", "lang", "codes"])
 
     rows = docs.select("doc_id", whole_text().alias("text"), F.col("lang").cast("string").alias("lang")).join(
