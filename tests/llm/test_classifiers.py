@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tickwise.llm.quality import quality_scores, score_quality, without_poor
-from tickwise.llm.toxicity import score_toxicity, toxicity_scores, without_toxic
+from tickwise.llm.toxicity import is_held_out, score_toxicity, toxicity_scores, without_toxic
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, is_good int, is_toxic int"
 LABELS = "doc_id long, quality int, toxic int"
@@ -54,6 +54,18 @@ def test_toxicity_learns_from_the_end_of_long_texts(spark):
     assert {r.doc_id for r in score_toxicity(docs, labels).where("is_toxic").collect()} == set(range(1, 160, 2))
 
 
+def test_toxicity_learns_from_every_label(spark):
+    rnd = random.Random(9)
+    # Made-up words: each stands in a few texts of one label, so a sample of the labels would miss most of them.
+    cues = ["".join(rnd.choices("bcdfghjklmnpqrstvwxz", k=9)) for _ in range(5_000)]
+    rows = [(k, " ".join([*rnd.choices(["river", "stone", "light", "green"], k=5), cues[k % 5_000]]), "en")
+            for k in range(40_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic")
+    scored = score_toxicity(docs, labels).where(is_held_out(F.col("doc_id")))
+    assert accuracy(scored, labels, "toxic", "is_toxic") > 0.97
+
+
 def test_quality_by_words_and_by_many_sources(spark):
     rnd = random.Random(6)
     words = {1: ["river", "stone", "light", "green", "walks"], 0: ["cheap", "offer", "deals", "today", "click"]}

@@ -11,10 +11,11 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm.common import whole_text
+from tickwise.llm.common import saved, whole_text
 from tickwise.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -68,7 +69,6 @@ class TextConvolution:
 
     def fit(self, texts: list[np.ndarray], labels: np.ndarray, rounds: int = 12, rate: float = 0.05) -> None:
         """Stochastic gradient descent with per-weight step sizes; gradients reach only the pooled positions."""
-        self._start_from_counts(texts, labels)
         rnd, seen = np.random.default_rng(1), {}
 
         def step(name, weights, gradient, rows=...):
@@ -104,36 +104,38 @@ class TextConvolution:
                     step(("offset", j), self.offsets[j], back[j])
         self.bias = bias[0]
 
-    def _start_from_counts(self, texts: list[np.ndarray], labels: np.ndarray) -> None:
-        """Set the vectors' first component to how much likelier a bucket is in positive texts than in others."""
-        counts = np.zeros((2, self.buckets))
-        for codes, label in zip(texts, labels):
-            counts[int(label), np.unique(codes)] += 1
-        totals = np.bincount(labels.astype(int), minlength=2)[:, None] + 2
-        odds = np.log((counts + 1) / totals)
+    def start_from_counts(self, counts: np.ndarray, totals: np.ndarray) -> None:
+        """Set the vectors' first component to how much likelier a bucket is in positive texts than in others.
+
+        ``counts`` has the number of negative and of positive texts with each bucket, ``totals`` that of all texts.
+        """
+        odds = np.log((counts + 1) / (totals[:, None] + 2))
         self.vectors[:, 0] = np.where(counts.sum(0) > 1, np.clip(odds[1] - odds[0], 0, 4) / 4, 0)
         for weights in self.filters:
             weights[:, 0, :] = np.abs(weights[:, 0, :]) + 0.3
         self.out = np.abs(self.out)
         self.bias = np.float32(-1)
 
+    def weights(self) -> np.ndarray:
+        """All that training changes, in one row."""
+        return np.concatenate([self.vectors.ravel(), *map(np.ravel, self.filters), *self.offsets, self.out, [self.bias]],
+                              dtype=np.float32)
+
+    def set_weights(self, row: np.ndarray) -> None:
+        parts = [self.vectors, *self.filters, *self.offsets, self.out]
+        *row, bias = np.split(row.astype(np.float32), np.cumsum([part.size for part in parts]))
+        shaped = [own.reshape(part.shape) for own, part in zip(row, parts)]
+        self.vectors, self.out, self.bias = shaped[0], shaped[-1], bias[0]
+        self.filters, self.offsets = shaped[1:1 + len(self.widths)], shaped[1 + len(self.widths):-1]
+
 
 def is_held_out(doc_id: Column) -> Column:
     """A quarter of all documents, by id, that training never sees."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
-def train(docs: DataFrame, labels: DataFrame, max_examples: int = 6_000) -> tuple[TextConvolution, dict, float]:
-    """Fit on the whole texts of at most ``max_examples`` labelled documents outside the held-out quarter, by hash.
-
-    A fifth of the examples sets the decision thresholds instead: (model, threshold by language, threshold for the
-    others).
-    """
-    model = TextConvolution()
-    chosen = labels.where("toxic is not null and doc_id is not null").where(~is_held_out(F.col("doc_id"))).select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")).dropDuplicates(
-        ["doc_id"]).orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    buckets = model.buckets
+def coded_examples(docs: DataFrame, labels: DataFrame, buckets: int) -> DataFrame:
+    """All labelled documents outside the held-out quarter: toxic, lang, kept_back (a fifth) and the words' codes."""
 
     def encode(batches):
         import pyarrow as pa
@@ -141,32 +143,135 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = 6_000) -> tupl
         codes = WordCodes(buckets)
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch["toxic"], batch["lang"],
-                 pa.array([codes(text).tobytes() for text in batch["text"].to_pylist()], pa.binary())],
-                ["toxic", "lang", "codes"])
-
-    rows = docs.select("doc_id", whole_text().alias("text"), F.col("lang").cast("string").alias("lang")).join(
-        F.broadcast(chosen), "doc_id").select("toxic", "lang", "text").mapInArrow(
-        encode, "toxic int, lang string, codes binary").toPandas()
-    rows = rows.sort_values(["codes", "toxic"], ignore_index=True)  # the same order on every run
-    texts = [np.frombuffer(codes, np.int32).reshape(-1, len(STEMS) + 1) for codes in rows["codes"]]
-    toxic, kept_back = rows["toxic"].to_numpy(np.float32), np.arange(len(rows)) % 5 == 4
-    if len(set(toxic[~kept_back])) < 2:  # nothing to learn from
+                [batch["toxic"], batch["lang"], batch["kept_back"],
+                 pa.array([codes(text).astype(np.uint16).tobytes() for text in batch["text"].to_pylist()], pa.binary())],
+                ["toxic", "lang", "kept_back", "codes"])
+
+    known = labels.where("toxic is not null and doc_id is not null").groupBy(
+        F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    return docs.where(~is_held_out(F.col("doc_id"))).select(
+        F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"), F.col("lang").cast("string").alias("lang")
+    ).join(known, "doc_id").select(
+        "toxic", "lang", (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 4).alias("kept_back"), "text").mapInArrow(
+        encode, "toxic int, lang string, kept_back boolean, codes binary")
+
+
+def word_codes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint16).reshape(-1, len(STEMS) + 1)
+
+
+def count_buckets(examples: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many negative and positive examples have each bucket, and how many there are."""
+
+    def count(batches):
+        import pyarrow as pa
+
+        counts = np.zeros((2, buckets + 1), np.int64)  # the last column counts the examples
+        for batch in batches:
+            for toxic, codes in zip(batch["toxic"].to_pylist(), batch["codes"].to_pylist()):
+                counts[int(toxic > 0), np.unique(word_codes(codes))] += 1
+                counts[int(toxic > 0), -1] += 1
+        place = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(counts.ravel()[place])], ["place", "n"])
+
+    found = examples.select("toxic", "codes").mapInArrow(count, "place long, n long").groupBy("place").agg(
+        F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(2 * (buckets + 1))
+    counts[found["place"]] = found["n"]
+    counts = counts.reshape(2, -1)
+    return counts[:, :-1], counts[:, -1]
+
+
+def fit_together(model: TextConvolution, examples: DataFrame, rounds: int, together: int) -> None:
+    """Fit a copy of ``model`` to each part of ``examples`` and take over the mean change of every weight.
+
+    A weight's mean is over the copies that changed it, so that words of few texts count in full.
+    """
+    start, slices = model.weights(), 16
+
+    def fit(batches):
+        import pyarrow as pa
+
+        texts, labels, words = [], [], 0
+
+        def learn():
+            order = sorted(range(len(texts)), key=lambda k: (texts[k], labels[k]))  # the same order on every run
+            model.fit([word_codes(texts[k]) for k in order], np.array([labels[k] for k in order], np.float32), rounds)
+
+        model.set_weights(start.copy())
+        for batch in batches:
+            for toxic, codes in zip(batch["toxic"].to_pylist(), batch["codes"].to_pylist()):
+                texts.append(codes)
+                labels.append(toxic > 0)
+                words += len(codes) // 6
+                if len(texts) >= together or words >= 20_000_000:
+                    learn()
+                    texts, labels, words = [], [], 0
+        if texts:
+            learn()
+        parts = np.array_split(model.weights() - start, slices)
+        yield pa.RecordBatch.from_arrays([pa.array(range(slices), pa.int32()), pa.array(
+            [part.tobytes() for part in parts], pa.binary())], ["slice", "change"])
+
+    def mean(table):
+        import pyarrow as pa
+
+        total = changed = 0
+        for change in sorted(table["change"].to_pylist()):
+            change = np.frombuffer(change, np.float32).astype(np.float64)
+            total, changed = total + change, changed + (change != 0)
+        return pa.table({"slice": table["slice"][:1], "change": [(total / np.maximum(changed, 1)).tobytes()]})
+
+    kind = "slice int, change binary"
+    found = examples.select("toxic", "codes").mapInArrow(fit, kind).groupBy("slice").applyInArrow(mean, kind).collect()
+    model.set_weights(start + np.concatenate([np.frombuffer(row.change) for row in sorted(found)]))
+
+
+def train(docs: DataFrame, labels: DataFrame, together: int = 6_000) -> tuple[TextConvolution, dict, float]:
+    """Fit on the whole texts of all labelled documents outside the held-out quarter.
+
+    Tasks fit copies of the model to about ``together`` documents at a time, and the copies are averaged.
+    A fifth of the examples sets the decision thresholds instead: (model, threshold by language, threshold for the
+    others).
+    """
+    model = TextConvolution()
+    examples = saved(coded_examples(docs, labels, model.buckets), "toxicity-examples")
+    learnt = examples.where("not kept_back")
+    counts, totals = count_buckets(learnt, model.buckets)
+    if not totals.all():  # nothing to learn from
         model.out[:], model.bias = 0, np.float32(-4)
         return model, {}, 0.5
-    model.fit([t for t, out in zip(texts, kept_back) if not out], toxic[~kept_back])
-    scores = np.array([model.score(text) for text, own in zip(texts, kept_back) if own])
-    toxic, langs = toxic[kept_back], rows["lang"].to_numpy()[kept_back]
-    by_lang = {lang: best_threshold(scores[langs == lang], toxic[langs == lang])
-               for lang in set(langs) if lang is not None and toxic[langs == lang].sum() >= 5}
-    return model, by_lang, best_threshold(scores, toxic)
+    model.start_from_counts(counts, totals)
+    parts = int(-(-totals.sum() // together))
+    for rounds in [12] if parts == 1 else [2, 2]:  # many examples need fewer looks at each
+        fit_together(model, learnt.coalesce(parts), rounds, together)
+
+    def rate(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            scores = [model.score(word_codes(codes)) for codes in batch["codes"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["lang"], batch["toxic"], pa.array(
+                np.searchsorted(THRESHOLDS, scores, "right"), pa.int32())], ["lang", "toxic", "reached"])
 
+    rated = examples.where("kept_back").select("lang", "toxic", "codes").mapInArrow(
+        rate, "lang string, toxic int, reached int").groupBy("lang", "toxic", "reached").count().toPandas()
+    by_lang = {lang: best_threshold(own) for lang, own in rated.groupby("lang")
+               if own["count"][own["toxic"] > 0].sum() >= 5}
+    return model, by_lang, best_threshold(rated)
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The middle of the range of thresholds from 0.1 to 0.9 that make the fewest mistakes."""
-    tried = np.linspace(0.1, 0.9, 33)
-    wrong = [((scores >= t) != labels).sum() for t in tried]
-    return float(np.median(tried[wrong == np.min(wrong)]))
+
+THRESHOLDS = np.linspace(0.1, 0.9, 33)
+
+
+def best_threshold(rated: pd.DataFrame) -> float:
+    """The middle of the range of ``THRESHOLDS`` that make the fewest mistakes.
+
+    ``rated`` counts the examples by ``toxic`` and by how many thresholds their scores reached.
+    """
+    reached = rated["reached"].to_numpy()[:, None] > np.arange(len(THRESHOLDS))
+    wrong = ((reached != (rated["toxic"].to_numpy() > 0)[:, None]) * rated["count"].to_numpy()[:, None]).sum(0)
+    return float(np.median(THRESHOLDS[wrong == wrong.min()]))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, **training) -> DataFrame:
@@ -179,8 +284,6 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, **training) -> DataFrame:
     model, by_lang, general = train(docs, labels, **training)
 
     def score(batches):
-        import pandas as pd
-
         codes = WordCodes(model.buckets)
         for batch in batches:
             yield pd.Series([model.score(codes(text)) for text in batch])
