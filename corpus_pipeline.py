@@ -16,6 +16,8 @@ from tickwise.llm.token_ids import tokenizer_path
 from tickwise.llm.toxicity import without_toxic
 from tickwise.sources.tables import read_table
 
+PASSAGE_BYTES = 250  # about fifty words: what is copied at this length is no common phrase
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents judged toxic go."""
@@ -33,8 +35,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Passages of 400 bytes or more that repeat go; ``n_chars`` follows the text."""
-    return without_repeats(docs).drop("repeats").selectExpr(
+    """Passages of ``PASSAGE_BYTES`` or more that repeat go; ``n_chars`` follows the text."""
+    return without_repeats(docs, PASSAGE_BYTES).drop("repeats").selectExpr(
         *("cast(coalesce(length(text), 0) as bigint) as n_chars" if name == "n_chars" else f"`{name}`"
           for name in docs.columns))
 

@@ -31,3 +31,14 @@ def test_odd_rows_pass_every_stage(spark):
     assert 102 not in left and shared[:50] not in left[100].text and left[100].n_chars == len(left[100].text)
     packed = corpus_pipeline.run(spark, base)
     assert {r.doc_id for r in packed.collect()} == set(left)
+
+
+def test_repeated_passages_of_over_fifty_words_go(spark):
+    rnd = random.Random(7)
+    words = ["".join(rnd.choices("abcdefghij", k=5)) for _ in range(400)]
+    own = [" ".join(rnd.choices(words, k=60)) for _ in range(4)]
+    shared, phrase = (" ".join(rnd.choices(words, k=n)) for n in (52, 30))
+    docs = spark.createDataFrame([(0, f"{own[0]}\n{shared}\n{own[1]}", 9), (1, f"{shared}\n{own[2]}", 9),
+                                  (2, f"{phrase}. {own[3]}", 9), (3, f"{phrase}!", 9)], "doc_id long, text string, n_chars long")
+    left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert left == {0: f"{own[0]}\n{own[1]}", 1: own[2], 2: f"{phrase}. {own[3]}", 3: f"{phrase}!"}
