@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tickwise.llm.quality import quality_scores, score_quality, without_poor
-from tickwise.llm.toxicity import is_held_out, score_toxicity, toxicity_scores, without_toxic
+from tickwise.llm.toxicity import coded_examples, is_held_out, score_toxicity, toxicity_scores, without_toxic
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, is_good int, is_toxic int"
 LABELS = "doc_id long, quality int, toxic int"
@@ -76,3 +76,10 @@ def test_quality_by_words_and_by_many_sources(spark):
         labels = spark.createDataFrame([(r[0], r[0] % 2) for r in rows if r[0] % 12 < 10], "doc_id long, quality int")
         judged = score_quality(docs, labels).where("doc_id % 12 >= 10").collect()
         assert sum(r.is_good == (r.doc_id % 2 == 1) for r in judged) > 0.97 * len(judged) > 100
+
+
+def test_labels_are_joined_alike_at_every_size(spark):
+    docs = spark.createDataFrame([(1, "a text", "en")], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(1, True)], "doc_id long, toxic boolean")
+    plan = coded_examples(docs, labels, 1 << 16)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -149,9 +149,10 @@ def coded_examples(docs: DataFrame, labels: DataFrame, buckets: int) -> DataFram
 
     known = labels.where("toxic is not null and doc_id is not null").groupBy(
         F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    # The hint keeps the join the same at every size: texts are exchanged once, and labels never broadcast.
     return docs.where(~is_held_out(F.col("doc_id"))).select(
         F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"), F.col("lang").cast("string").alias("lang")
-    ).join(known, "doc_id").select(
+    ).join(known.hint("merge"), "doc_id").select(
         "toxic", "lang", (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 4).alias("kept_back"), "text").mapInArrow(
         encode, "toxic int, lang string, kept_back boolean, codes binary")
 
